@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import reports as R
+from stockroom.plans import snowflake as N
+from stockroom.plans import star as S
 from stockroom.plans.star import natural_star
 from stockroom.sources.tables import read_feed
 
@@ -66,3 +68,83 @@ store_weekday_revenue = _star_report(R.store_weekday_revenue)
 category_revenue_rollup = _star_report(R.category_revenue_rollup)
 seller_performance = _star_report(R.seller_performance)
 category_monthly_share = _star_report(R.category_monthly_share)
+
+
+# Star tables with surrogate keys
+
+def star_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: one row per customer id with its earliest sale's attributes."""
+    return S.star_customer(read_feed(spark, folder))
+
+
+def star_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension: one row per seller id with its earliest sale's attributes."""
+    return S.star_seller(read_feed(spark, folder))
+
+
+def star_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension with the earliest sale's attributes, price and supplier link."""
+    return S.star_product(read_feed(spark, folder))
+
+
+def star_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store dimension: one row per store name."""
+    return S.star_store(read_feed(spark, folder))
+
+
+def star_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier dimension: one row per supplier name."""
+    return S.star_supplier(read_feed(spark, folder))
+
+
+def star_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension: one row per sale date seen, with calendar parts."""
+    return S.star_date(read_feed(spark, folder))
+
+
+def star_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact pointing at the star dimensions by surrogate key."""
+    return S.build_star(read_feed(spark, folder))["star_sales"]
+
+
+# Snowflake model
+
+def snowflake_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct supplier attribute tuples, numbered."""
+    return N.snowflake_supplier(read_feed(spark, folder))
+
+
+def snowflake_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customer attribute tuples (pets included), numbered."""
+    return N.snowflake_customer(read_feed(spark, folder))
+
+
+def snowflake_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct seller attribute tuples, numbered."""
+    return N.snowflake_seller(read_feed(spark, folder))
+
+
+def snowflake_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct store attribute tuples, numbered."""
+    return N.snowflake_store(read_feed(spark, folder))
+
+
+def snowflake_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct product tuples linked to suppliers matched by name and email."""
+    feed = read_feed(spark, folder)
+    return N.snowflake_product(feed, N.snowflake_supplier(feed))
+
+
+def snowflake_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Snowflake fact: sales matched to the dimensions by attribute equality, fan-out kept."""
+    return N.build_snowflake(read_feed(spark, folder))["snowflake_sales"]
+
+
+def snowflake_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the snowflake load loses and multiplies feed rows and revenue."""
+    return N.snowflake_fanout_audit(read_feed(spark, folder))
+
+
+def star_snowflake_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and revenue per year in the star fact against the snowflake fact."""
+    return N.star_snowflake_reconcile(read_feed(spark, folder))
