@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import reports as R
+from stockroom.plans import feed_quality as Q
 from stockroom.plans import snowflake as N
 from stockroom.plans import star as S
 from stockroom.plans.star import natural_star
-from stockroom.sources.tables import read_feed
+from stockroom.sources.tables import read_feed, read_table
 
 
 def output_root(spark: SparkSession, folder: str) -> str:
@@ -148,3 +149,79 @@ def snowflake_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
 def star_snowflake_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and revenue per year in the star fact against the snowflake fact."""
     return N.star_snowflake_reconcile(read_feed(spark, folder))
+
+
+# Feed audits
+
+def _prior(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name)
+
+
+def feed_required_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts in the feed columns the models require."""
+    return Q.feed_required_nulls(read_feed(spark, folder))
+
+
+def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and exact distinct counts for all 50 feed columns."""
+    return Q.feed_column_profile(read_feed(spark, folder))
+
+
+def feed_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows that occur more than once, with their copies."""
+    return Q.feed_duplicate_rows(read_feed(spark, folder))
+
+
+def prior_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated natural keys in the existing customer and product dimensions."""
+    return Q.prior_key_duplicates(_prior(spark, folder, "prior_customers"), _prior(spark, folder, "prior_products"))
+
+
+def feed_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed product ids missing from the existing product dimension."""
+    return Q.feed_unknown_products(read_feed(spark, folder), _prior(spark, folder, "prior_products"))
+
+
+def feed_unknown_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed customer ids missing from the existing customer dimension."""
+    return Q.feed_unknown_customers(read_feed(spark, folder), _prior(spark, folder, "prior_customers"))
+
+
+def total_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose line totals differ from price times quantity."""
+    return Q.total_price_mismatch(read_feed(spark, folder))
+
+
+def natural_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys whose rows disagree on dimension attributes."""
+    return Q.natural_key_conflicts(read_feed(spark, folder))
+
+
+def product_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How each product's unit price varies across its lines."""
+    return Q.product_price_spread(read_feed(spark, folder))
+
+
+def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' email and country versions with validity periods."""
+    return Q.customer_attribute_history(read_feed(spark, folder))
+
+
+def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose first name is spelled several ways."""
+    return Q.customer_name_variants(read_feed(spark, folder))
+
+
+def pet_type_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by buyer's pet type and product animal group."""
+    return Q.pet_type_category_revenue(read_feed(spark, folder))
+
+
+def product_supplier_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Product revenue split by the supplier named on each line."""
+    return Q.product_supplier_revenue_split(read_feed(spark, folder))
+
+
+def expired_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines of products sold after their expiry date."""
+    return Q.expired_product_sales(read_feed(spark, folder))
