@@ -21,16 +21,20 @@ _RECORD_BITS = 33
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster's ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder named by the cluster's ``spark.checkpoint.dir``.
+
+    When the setting is absent, a ``_checkpoints`` folder under the session's
+    warehouse folder is used.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        # The warehouse folder is where tables live, so it is shared storage too.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
