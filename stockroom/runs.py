@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import reports as R
 from stockroom.plans import feed_quality as Q
+from stockroom.plans import ingest as I
 from stockroom.plans import snowflake as N
 from stockroom.plans import star as S
 from stockroom.plans.star import natural_star
-from stockroom.sources.tables import read_feed, read_table
+from stockroom.sources.tables import read_feed, read_records, read_table
 
 
 def output_root(spark: SparkSession, folder: str) -> str:
@@ -225,3 +226,30 @@ def product_supplier_revenue_split(spark: SparkSession, folder: str) -> DataFram
 def expired_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines of products sold after their expiry date."""
     return Q.expired_product_sales(read_feed(spark, folder))
+
+
+# Delivered CSV files
+
+def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed feed rows parsed from the first delivery of each file; bad records set aside."""
+    return I.csv_feed_ingest(read_records(spark, folder))
+
+
+def csv_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered records that cannot be loaded, with the reason."""
+    return I.csv_feed_quarantine(read_records(spark, folder))
+
+
+def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, records whose sale is more than 30 days older than the file's arrival."""
+    return I.late_record_report(read_records(spark, folder))
+
+
+def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: deliveries, arrivals, records, bad records and whether repeats match."""
+    return I.file_load_audit(read_records(spark, folder))
+
+
+def append_ingested_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with the rows parsed from delivered files appended by column name."""
+    return I.append_ingested_feed(read_feed(spark, folder), read_records(spark, folder))
