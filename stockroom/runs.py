@@ -13,9 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import reports as R
+from stockroom.plans import dimensions as D
 from stockroom.plans import feed_quality as Q
 from stockroom.plans import ingest as I
+from stockroom.plans import pipelines as P
 from stockroom.plans import snowflake as N
+from stockroom.plans import staging as G
 from stockroom.plans import star as S
 from stockroom.plans.star import natural_star
 from stockroom.sources.tables import read_feed, read_records, read_table
@@ -253,3 +256,48 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def append_ingested_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed with the rows parsed from delivered files appended by column name."""
     return I.append_ingested_feed(read_feed(spark, folder), read_records(spark, folder))
+
+
+# Load jobs; their tables go under output_root(spark, folder)
+
+def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and store the star tables; one row of check counts per table.
+
+    When a check fails nothing is written and the counts are returned.
+    """
+    target = f"{output_root(spark, folder)}/star"
+    return P.load_star(read_feed(spark, folder), target, fail_on_violation=False)
+
+
+def load_snowflake(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and store the snowflake tables; one row of check counts per table."""
+    target = f"{output_root(spark, folder)}/snowflake"
+    return P.load_snowflake(read_feed(spark, folder), target, fail_on_violation=False)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star tables, then compute and replace the twenty report tables from them."""
+    root = output_root(spark, folder)
+    P.store_star(read_feed(spark, folder), f"{root}/star_unchecked")
+    return P.publish_reports(spark, f"{root}/star_unchecked", f"{root}/reports")
+
+
+def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The existing customer dimension with the feed's new customers added, stored in one step."""
+    merged = D.merge_customer_dimension(read_table(spark, folder, "prior_customers"), read_feed(spark, folder))
+    path = f"{output_root(spark, folder)}/customer_dimension"
+    D.replace_dimension(merged, path)
+    return spark.read.parquet(path)
+
+
+def product_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The existing product dimension with the feed's new products added, stored in one step."""
+    merged = D.merge_product_dimension(read_table(spark, folder, "prior_products"), read_feed(spark, folder))
+    path = f"{output_root(spark, folder)}/product_dimension"
+    D.replace_dimension(merged, path)
+    return spark.read.parquet(path)
+
+
+def stage_feed_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed in year/month folders; one row per partition with its row count."""
+    return G.stage_feed_parquet(read_feed(spark, folder), f"{output_root(spark, folder)}/staged_feed")
