@@ -22,6 +22,8 @@ from stockroom.plans import staging as G
 from stockroom.plans import star as S
 from stockroom.plans.star import natural_star
 from stockroom.sources.tables import read_feed, read_records, read_table
+from stockroom.streaming import feed_ingest as SI
+from stockroom.streaming import store_daily as SD
 
 
 def output_root(spark: SparkSession, folder: str) -> str:
@@ -301,3 +303,53 @@ def product_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stage_feed_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feed in year/month folders; one row per partition with its row count."""
     return G.stage_feed_parquet(read_feed(spark, folder), f"{output_root(spark, folder)}/staged_feed")
+
+
+# Streams over the landing table; state and checkpoints live under output_root
+
+LANDING_PATTERN = "feed_records.parquet"
+
+
+def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{output_root(spark, folder)}/streams/{name}"
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream delivered records into the typed feed, first deliveries only; returns the loaded rows."""
+    root = _stream_root(spark, folder, "feed_stream_ingest")
+    sink = SI.DeliverySink(f"{root}/tables")
+    query = SI.start_ingest(SI.read_landing(spark, folder, LANDING_PATTERN), sink, f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return sink.feed(spark)
+
+
+def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed files one at a time, each file once, resuming from the checkpoint after a stop."""
+    root = _stream_root(spark, folder, "incremental_file_load")
+    sink = SI.DeliverySink(f"{root}/tables")
+    records = SI.read_landing(spark, folder, LANDING_PATTERN, files_per_batch=1)
+    SI.start_ingest(records, sink, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return sink.feed(spark)
+
+
+def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, units and records kept up to date as delivered files stream in."""
+    root = _stream_root(spark, folder, "streaming_monthly_revenue")
+    sink = SI.DeliverySink(f"{root}/tables", {"monthly": SI.monthly_totals})
+    query = SI.start_ingest(SI.read_landing(spark, folder, LANDING_PATTERN), sink, f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return SI.monthly_revenue(spark, sink)
+
+
+def streaming_store_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-store daily revenue, each day emitted once a 14-day lateness watermark passes it."""
+    root = _stream_root(spark, folder, "store_daily_revenue")
+    records = SI.read_landing(spark, folder, LANDING_PATTERN)
+    SD.start_store_daily(records, f"{root}/daily", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{root}/daily")
