@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import reports as R
+from stockroom.plans import analytics as A
 from stockroom.plans import dimensions as D
 from stockroom.plans import feed_quality as Q
 from stockroom.plans import ingest as I
 from stockroom.plans import pipelines as P
+from stockroom.plans import reports as R
 from stockroom.plans import snowflake as N
 from stockroom.plans import staging as G
 from stockroom.plans import star as S
@@ -353,3 +354,40 @@ def streaming_store_daily_revenue_watermarked(spark: SparkSession, folder: str)
     records = SI.read_landing(spark, folder, LANDING_PATTERN)
     SD.start_store_daily(records, f"{root}/daily", f"{root}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{root}/daily")
+
+
+# Estimates, clusters and forecasts
+
+def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per customer country (HyperLogLog++, 1% standard error)."""
+    return A.approx_customers_by_country(read_feed(spark, folder))
+
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per calendar month."""
+    return A.approx_monthly_active_customers(read_feed(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least one percent of all units sold."""
+    return A.approx_top_products(read_feed(spark, folder))
+
+
+def approx_median_check_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Median line revenue per store within a small rank error."""
+    return A.approx_median_check_by_store(read_feed(spark, folder))
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped into probable persons through shared email addresses."""
+    return A.customer_identity_clusters(read_feed(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means marketing segments of customers by recency, frequency and spend."""
+    return A.customer_segments(natural_star(read_feed(spark, folder)))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's monthly revenue per product category from the monthly history."""
+    return A.monthly_revenue_forecast(natural_star(read_feed(spark, folder)))
