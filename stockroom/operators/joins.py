@@ -24,3 +24,14 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str] | ob
     if lookup.count() <= row_limit:
         lookup = F.broadcast(lookup)
     return fact.join(lookup, on, how)
+
+
+def lookup_joins(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner",
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``fact`` to several lookups in turn; their row counts are taken as concurrent jobs."""
+    from stockroom.operators.concurrent import run_all
+
+    sizes = run_all([lambda lk=lk: lk.count() for lk, _ in lookups])
+    for (lookup, on), rows in zip(lookups, sizes):
+        fact = fact.join(F.broadcast(lookup) if rows <= row_limit else lookup, on, how)
+    return fact

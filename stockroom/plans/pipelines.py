@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockroom.operators.checks import count_orphans, duplicate_keys, null_rows
+from stockroom.operators.concurrent import run_all
 from stockroom.plans import reports as R
 from stockroom.plans.snowflake import SNOWFLAKE_TABLES, build_snowflake
 from stockroom.plans.star import STAR_TABLES, build_star, read_star
@@ -86,14 +87,14 @@ def star_checks(tables: dict[str, DataFrame]) -> list[tuple]:
         "star_sales": (("date_sk",), [],
                        [count_orphans(sales, fk, tables[t], pk) for fk, (t, pk) in parents.items()]),
     }
-    rows = []
-    for name in STAR_TABLES:
+    def check(name):
         required, keys, orphans = rules[name]
         df = tables[name]
         nulls = _sum_of([null_rows(df, required)])
         dupes = duplicate_keys(df, keys).count() if keys else 0
-        rows.append((name, df.count(), nulls, dupes, _sum_of(orphans)))
-    return rows
+        return (name, df.count(), nulls, dupes, _sum_of(orphans))
+
+    return run_all([lambda n=n: check(n) for n in STAR_TABLES])
 
 
 def snowflake_checks(tables: dict[str, DataFrame]) -> list[tuple]:
@@ -117,17 +118,15 @@ def snowflake_checks(tables: dict[str, DataFrame]) -> list[tuple]:
             count_orphans(sales, "store_id", tables["snowflake_store"], "store_id"),
         ],
     }
-    rows = []
-    for name in SNOWFLAKE_TABLES:
+    def check(name):
         df = tables[name]
-        rows.append((name, df.count(), _sum_of([null_rows(df, required[name])]),
-                     _sum_of(orphans.get(name, []))))
-    return rows
+        return (name, df.count(), _sum_of([null_rows(df, required[name])]), _sum_of(orphans.get(name, [])))
+
+    return run_all([lambda n=n: check(n) for n in SNOWFLAKE_TABLES])
 
 
 def _write_all(tables: dict[str, DataFrame], target: str) -> None:
-    for name, df in tables.items():
-        overwrite_table(df, f"{target.rstrip('/')}/{name}")
+    run_all([lambda n=n, df=df: overwrite_table(df, f"{target.rstrip('/')}/{n}") for n, df in tables.items()])
 
 
 def load_star(feed: DataFrame, target: str, fail_on_violation: bool = True) -> DataFrame:
@@ -169,13 +168,15 @@ def store_star(feed: DataFrame, target: str) -> None:
 def publish_reports(spark: SparkSession, star_folder: str, target: str) -> DataFrame:
     """Compute the twenty reports from the stored star under ``star_folder`` and replace each report table.
 
-    Every report is its own write, and its row count is read back from what
-    was written.
+    Every report is its own write, submitted as concurrent jobs, and its row
+    count is read back from what was written.
     """
     star = read_star(spark, star_folder)
-    rows = []
-    for name, report in R.REPORTS.items():
+
+    def publish(name):
         path = f"{target.rstrip('/')}/{name}"
-        overwrite_table(report(star), path)
-        rows.append((name, spark.read.parquet(path).count()))
+        overwrite_table(R.REPORTS[name](star), path)
+        return (name, spark.read.parquet(path).count())
+
+    rows = run_all([lambda n=n: publish(n) for n in R.REPORTS])
     return spark.createDataFrame(rows, REPORT_SUMMARY)

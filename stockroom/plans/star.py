@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import calendar_parts
-from stockroom.operators.joins import lookup_join
+from stockroom.operators.concurrent import run_all
+from stockroom.operators.joins import lookup_join, lookup_joins
 from stockroom.operators.keys import asc_nulls_first, first_per_key, surrogate_key
 from stockroom.schemas import (
     STAR_CUSTOMER,
@@ -86,10 +87,13 @@ def star_product(feed: DataFrame, supplier: DataFrame | None = None) -> DataFram
     """
     if supplier is None:
         supplier = star_supplier(feed)
-    keyed = _keyed(winners(feed, STAR_PRODUCT), STAR_PRODUCT)
+    return link_supplier(_keyed(winners(feed, STAR_PRODUCT), STAR_PRODUCT), supplier)
+
+
+def link_supplier(products: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Replace each product's winning supplier name by that supplier's surrogate key."""
     links = supplier.select(F.col("name").alias("supplier_name"), F.col("supplier_sk").alias("supplier_id"))
-    linked = lookup_join(keyed, links, "supplier_name", "left")
-    return linked.select(*STAR_PRODUCT.columns)
+    return lookup_join(products, links, "supplier_name", "left").select(*STAR_PRODUCT.columns)
 
 
 def star_date(feed: DataFrame) -> DataFrame:
@@ -138,8 +142,7 @@ def star_sales(feed: DataFrame, date: DataFrame, customer: DataFrame, seller: Da
         (product.select(F.col("product_id").alias("sale_product_id"), "product_sk"), "sale_product_id"),
         (store.select(F.col("name").alias("store_name"), "store_sk"), "store_name"),
     )
-    for lookup, key in lookups:
-        fact = lookup_join(fact, lookup.where(F.col(key).isNotNull()), key)
+    fact = lookup_joins(fact, [(lookup.where(F.col(key).isNotNull()), key) for lookup, key in lookups])
     measures = fact.select("date_sk", "customer_sk", "seller_sk", "product_sk", "store_sk", "quantity",
                            "total_price", "price")
     keyed = surrogate_key(measures, "sale_sk", asc_nulls_first(measures.columns))
@@ -153,20 +156,24 @@ STAR_TABLES = ("star_customer", "star_seller", "star_product", "star_store", "st
 def build_star(feed: DataFrame) -> dict[str, DataFrame]:
     """All seven star tables from one pass over the feed.
 
-    The projected feed is persisted so the seven tables read the source
-    once; every dimension is checkpointed by its key numbering, so the
-    fact's lookups read those copies.
+    The projected feed is persisted and filled by one pass, so the seven
+    tables read the source once; the independent dimensions are built as
+    concurrent jobs. Every dimension is checkpointed by its key numbering,
+    so the fact's lookups read those copies.
     """
     staged = feed.select(*feed_columns_for_star()).persist(StorageLevel.MEMORY_AND_DISK)
-    supplier = star_supplier(staged)
-    tables = {
-        "star_customer": star_customer(staged),
-        "star_seller": star_seller(staged),
-        "star_store": star_store(staged),
-        "star_supplier": supplier,
-        "star_date": star_date(staged),
+    staged.count()
+    builders = {
+        "star_supplier": star_supplier,
+        "star_customer": star_customer,
+        "star_seller": star_seller,
+        "star_store": star_store,
+        "star_date": star_date,
+        "products": lambda f: _keyed(winners(f, STAR_PRODUCT), STAR_PRODUCT),
     }
-    tables["star_product"] = star_product(staged, supplier)
+    built = run_all([lambda b=b: b(staged) for b in builders.values()])
+    tables = dict(zip(builders, built))
+    tables["star_product"] = link_supplier(tables.pop("products"), tables["star_supplier"])
     tables["star_sales"] = star_sales(
         staged,
         tables["star_date"],
@@ -175,7 +182,9 @@ def build_star(feed: DataFrame) -> dict[str, DataFrame]:
         tables["star_product"],
         tables["star_store"],
     )
-    return tables
+    # Every table now reads its own checkpoint, not the staged feed.
+    staged.unpersist()
+    return {name: tables[name] for name in STAR_TABLES}
 
 
 @dataclass
