@@ -208,3 +208,45 @@ def expired_product_sales(feed: DataFrame) -> DataFrame:
         F.sum("sale_total_price").cast("decimal(20,2)").alias("expired_revenue"),
         F.max("product_expiry_date").alias("last_expiry_date"),
     )
+
+
+def prior_customer_changes(prior_customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Existing customers whose email or country in the feed's latest sale differs from the dimension.
+
+    The latest sale is the row with the latest sale date (rows without a
+    date are ignored), ties broken by email then country, ascending, NULLs
+    first; NULLs compare equal to each other. These are the rows a
+    history-keeping dimension update would close and reopen.
+    """
+    rows = feed.where(F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull()).select(
+        F.col("sale_customer_id").alias("customer_id"), "sale_date",
+        F.col("customer_email").alias("feed_email"), F.col("customer_country").alias("feed_country"))
+    order = [F.col("sale_date").desc(), F.col("feed_email").asc_nulls_first(), F.col("feed_country").asc_nulls_first()]
+    latest = rows.withColumn("_r", F.row_number().over(Window.partitionBy("customer_id").orderBy(*order))).where(
+        "_r = 1").select("customer_id", F.col("sale_date").alias("last_sale_date"), "feed_email", "feed_country")
+    prior = prior_customers.where(F.col("customer_id").isNotNull()).select(
+        "customer_sk", "customer_id", F.col("email").alias("prior_email"), F.col("country").alias("prior_country"))
+    joined = prior.join(latest, "customer_id")
+    changed = ~F.col("prior_email").eqNullSafe(F.col("feed_email")) | ~F.col("prior_country").eqNullSafe(
+        F.col("feed_country"))
+    return joined.where(changed).select("customer_id", "customer_sk", "prior_email", "prior_country",
+                                        "feed_email", "feed_country", "last_sale_date")
+
+
+def product_price_history(feed: DataFrame) -> DataFrame:
+    """Each product's unit price as validity periods.
+
+    Rows with a product id and a sale date, ordered by date then price
+    (NULLs first); a version is a run of equal prices (NULLs equal). Rows
+    are first reduced to distinct (product, date, price), so a product on
+    many lines keeps at most one row per sale day and price.
+    """
+    rows = feed.where(F.col("sale_product_id").isNotNull() & F.col("sale_date").isNotNull()).select(
+        F.col("sale_product_id").alias("product_id"), "sale_date", F.col("product_price").alias("price")).distinct()
+    order = Window.partitionBy("product_id").orderBy(F.col("sale_date").asc(), F.col("price").asc_nulls_first())
+    same = F.lag("price").over(order).eqNullSafe(F.col("price"))
+    starts = rows.withColumn("_new", (F.row_number().over(order) == 1) | ~F.coalesce(same, F.lit(False))).where("_new")
+    versions = Window.partitionBy("product_id").orderBy("sale_date", F.col("price").asc_nulls_first())
+    return starts.select(
+        "product_id", F.row_number().over(versions).cast("int").alias("version"), "price",
+        F.col("sale_date").alias("valid_from"), F.lead("sale_date").over(versions).alias("valid_to"))

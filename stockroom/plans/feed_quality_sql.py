@@ -122,3 +122,24 @@ FEED_QUALITY_SQL = {
     "product_supplier_revenue_split": PRODUCT_SUPPLIER_REVENUE_SPLIT_SQL,
     "expired_product_sales": EXPIRED_PRODUCT_SALES_SQL,
 }
+
+PRIOR_CUSTOMER_CHANGES_SQL = (
+    "WITH latest AS (SELECT sale_customer_id AS customer_id, sale_date AS last_sale_date, "
+    "customer_email AS feed_email, customer_country AS feed_country, row_number() OVER (PARTITION BY sale_customer_id "
+    "ORDER BY sale_date DESC, customer_email ASC NULLS FIRST, customer_country ASC NULLS FIRST) AS r FROM sale_feed "
+    "WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL) "
+    "SELECT p.customer_id, p.customer_sk, p.email AS prior_email, p.country AS prior_country, l.feed_email, "
+    "l.feed_country, l.last_sale_date FROM prior_customers p JOIN latest l ON p.customer_id = l.customer_id AND l.r = 1 "
+    "WHERE p.email IS DISTINCT FROM l.feed_email OR p.country IS DISTINCT FROM l.feed_country")
+
+PRODUCT_PRICE_HISTORY_SQL = (
+    "WITH r AS (SELECT sale_product_id AS product_id, sale_date, product_price AS price, "
+    "row_number() OVER w AS rn, lag(product_price) OVER w AS prev FROM sale_feed "
+    "WHERE sale_product_id IS NOT NULL AND sale_date IS NOT NULL "
+    "WINDOW w AS (PARTITION BY sale_product_id ORDER BY sale_date, product_price ASC NULLS FIRST)), "
+    "s AS (SELECT * FROM r WHERE rn = 1 OR prev IS DISTINCT FROM price) "
+    "SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY rn) AS INTEGER) AS version, price, "
+    "sale_date AS valid_from, lead(sale_date) OVER (PARTITION BY product_id ORDER BY rn) AS valid_to FROM s")
+
+FEED_QUALITY_SQL["prior_customer_changes"] = PRIOR_CUSTOMER_CHANGES_SQL
+FEED_QUALITY_SQL["product_price_history"] = PRODUCT_PRICE_HISTORY_SQL

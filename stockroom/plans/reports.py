@@ -326,6 +326,18 @@ def category_monthly_share(star: StarView) -> DataFrame:
                        ratio(F.col("revenue"), month_total).alias("share"))
 
 
+def store_monthly_revenue(star: StarView) -> DataFrame:
+    """Revenue, units and sale lines per store and calendar month."""
+    per = star.sales.groupBy("store_key", "date_key").agg(_revenue(), _units(), F.count(F.lit(1)).alias("lines"))
+    dated = star.with_calendar(per, ("year", "month"))
+    named = dated.join(star.store.select("store_key", "name"), "store_key")
+    return named.groupBy("name", "year", "month").agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.sum("lines").cast("long").alias("lines"),
+    )
+
+
 REPORTS = {
     "top10_products": top10_products,
     "revenue_by_category": revenue_by_category,

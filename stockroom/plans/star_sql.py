@@ -240,3 +240,9 @@ STAR_SQL = {
     "category_revenue_rollup": CATEGORY_REVENUE_ROLLUP_SQL,
     "category_monthly_share": CATEGORY_MONTHLY_SHARE_SQL,
 }
+
+STORE_MONTHLY_REVENUE_SQL = STAR_CTES + (
+    "SELECT store_name AS name, year, month, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue, "
+    "CAST(sum(quantity) AS BIGINT) AS quantity, count(*) AS lines FROM fact GROUP BY ALL")
+
+STAR_SQL["store_monthly_revenue"] = STORE_MONTHLY_REVENUE_SQL

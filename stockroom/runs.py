@@ -391,3 +391,18 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's monthly revenue per product category from the monthly history."""
     return A.monthly_revenue_forecast(natural_star(read_feed(spark, folder)))
+
+
+# Further audits and reports
+
+store_monthly_revenue = _star_report(R.store_monthly_revenue)
+
+
+def prior_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing customers whose latest feed email or country differs from the dimension."""
+    return Q.prior_customer_changes(read_table(spark, folder, "prior_customers"), read_feed(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's unit price as validity periods."""
+    return Q.product_price_history(read_feed(spark, folder))
