@@ -49,3 +49,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files with a header that the feed CSV loader reads back unchanged.
+
+    Text is written exactly (Spark's writer trims white space unless told
+    not to), NULL as an unquoted empty field, the empty string as ``""``,
+    quotes doubled and dates as ``yyyy-MM-dd``.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )

@@ -69,3 +69,8 @@ def test_windows_over_sales_are_partitioned(spark, small, name):
 def test_aggregates_are_partial_before_exchange(spark, small):
     text = plan_text(runs.revenue_by_category(spark, small))
     assert "partial_sum" in text
+
+
+@pytest.mark.parametrize("name", ["csv_feed_ingest", "csv_feed_quarantine", "late_record_report"])
+def test_csv_parser_runs_once_per_record(spark, small, name):
+    assert plan_text(getattr(runs, name)(spark, small)).count("from_csv(") == 1
