@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockroom.operators.joins import lookup_join
 from stockroom.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS
 from stockroom.schemas import RECORDS_SCHEMA
 from stockroom.sources.csv_records import parse_records
@@ -73,14 +74,18 @@ class DeliverySink:
         if ledger is None:
             firsts = in_batch.select("file_name", F.col("_batch_first").alias("_first"), F.lit(True).alias("_new"))
         else:
-            known = ledger.select("file_name", F.col("arrived_at").alias("_known"))
+            # Only the ledger rows of this batch's files are needed; the batch's
+            # file names are few, so the ledger is filtered without a shuffle.
+            names = in_batch.select("file_name")
+            known = lookup_join(ledger, names, "file_name", "left_semi").select(
+                "file_name", F.col("arrived_at").alias("_known"))
             firsts = in_batch.join(known, "file_name", "left").select(
                 "file_name",
                 F.coalesce("_known", "_batch_first").alias("_first"),
                 F.col("_known").isNull().alias("_new"),
             )
-        kept = batch.join(
-            firsts.select("file_name", F.col("_first").alias("arrived_at")), ["file_name", "arrived_at"], "left_semi")
+        kept = lookup_join(batch, firsts.select("file_name", F.col("_first").alias("arrived_at")),
+                           ["file_name", "arrived_at"], "left_semi")
         new_files = firsts.where("_new").select("file_name", F.col("_first").alias("arrived_at"))
         return kept, new_files
 
