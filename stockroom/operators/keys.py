@@ -71,11 +71,13 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], partitions:
 
     Rows that tie on ``order`` take their numbers in an arbitrary order. The
     numbering is stable for a given input. ``df`` is checkpointed, so select
-    only the columns that the result needs before calling.
+    only the columns that the result needs before calling. ``partitions``
+    fixes the number of ranges; by default adaptive execution chooses it.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # data (it only merges neighbouring ranges, so key order is kept).
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = materialize(
         ranged.select(
             "*",
