@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockroom.schemas import FEED_NAMES
 from stockroom.sources.csv_records import data_records, first_deliveries, parse_records
+from stockroom.sources.sinks import append_table
 
 INGEST_COLUMNS = ("file_name", "record_no", *FEED_NAMES)
 QUARANTINE_COLUMNS = ("file_name", "record_no", "arrived_at", "record", "reason")
@@ -113,3 +114,33 @@ def append_ingested_feed(feed: DataFrame, records: DataFrame) -> DataFrame:
     """The existing feed plus the parsed rows of delivered files, bound by column name; repeats kept."""
     ingested = csv_feed_ingest(records).select(*FEED_NAMES)
     return feed.select(*FEED_NAMES).unionByName(ingested)
+
+
+def load_delivered_files(records: DataFrame, target: str, strict: bool = False) -> DataFrame:
+    """Parse the first delivery of each file and store the typed rows and the quarantine under ``target``.
+
+    Writes ``target/feed`` (file_name, record_no and the 50 feed columns) and
+    ``target/quarantine``, replacing earlier output; with ``strict`` nothing
+    is written when any record is bad. Returns the stored feed rows.
+    """
+    parsed = parsed_first_deliveries(records)
+    bad = bad_records(parsed)
+    if strict:
+        count = bad.count()
+        if count:
+            raise BadRecordsError(count, bad)
+    root = target.rstrip("/")
+    good_records(parsed).write.mode("overwrite").parquet(f"{root}/feed")
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return records.sparkSession.read.parquet(f"{root}/feed").select(*INGEST_COLUMNS)
+
+
+def append_to_feed_table(feed_path: str, records: DataFrame) -> DataFrame:
+    """Append the parsed rows of delivered files to the feed table at ``feed_path``, by column name.
+
+    Existing files are left untouched; repeated rows are kept. Returns the
+    whole table after the append.
+    """
+    spark = records.sparkSession
+    append_table(csv_feed_ingest(records).select(*FEED_NAMES), feed_path)
+    return spark.read.parquet(feed_path).select(*FEED_NAMES)

@@ -237,8 +237,8 @@ def expired_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 # Delivered CSV files
 
 def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed feed rows parsed from the first delivery of each file; bad records set aside."""
-    return I.csv_feed_ingest(read_records(spark, folder))
+    """Typed feed rows parsed from the first delivery of each file, stored with the quarantine."""
+    return I.load_delivered_files(read_records(spark, folder), f"{output_root(spark, folder)}/ingested")
 
 
 def csv_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,8 +257,14 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_ingested_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed with the rows parsed from delivered files appended by column name."""
-    return I.append_ingested_feed(read_feed(spark, folder), read_records(spark, folder))
+    """The feed table with the rows parsed from delivered files appended by column name.
+
+    The input folder is read-only, so the job keeps its own copy of the feed
+    table (refreshed from the input on each run) and appends to that.
+    """
+    path = f"{output_root(spark, folder)}/feed_table"
+    read_feed(spark, folder).write.mode("overwrite").parquet(path)
+    return I.append_to_feed_table(path, read_records(spark, folder))
 
 
 # Load jobs; their tables go under output_root(spark, folder)

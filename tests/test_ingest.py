@@ -149,3 +149,31 @@ def test_file_audit_flags_changed_repeat(spark):
     assert audit["same.csv"]["same_content"] is True
     assert audit["changed.csv"]["same_content"] is False
     assert audit["same.csv"]["deliveries"] == 2 and audit["same.csv"]["records"] == 1
+
+
+def test_append_binds_by_name_and_keeps_existing_rows(spark, small, scratch):
+    import tempfile
+
+    from stockroom.sources.tables import read_feed
+
+    path = tempfile.mkdtemp(prefix="feed-table-", dir=scratch) + "/feed"
+    feed = read_feed(spark, small)
+    # The stored table has its columns in another order than the appended rows.
+    feed.select(*reversed(feed.columns)).write.parquet(path)
+    records = spark.read.parquet(os.path.join(small, "feed_records.parquet"))
+    after = ingest.append_to_feed_table(path, records)
+    expected = ingest.append_ingested_feed(feed, records)
+    assert_same_rows(after.collect(), expected.collect())
+    assert after.count() == feed.count() + ingest.csv_feed_ingest(records).count()
+
+
+def test_load_writes_feed_and_quarantine(spark, medium, scratch):
+    import tempfile
+
+    target = tempfile.mkdtemp(prefix="ingest-", dir=scratch)
+    records = spark.read.parquet(os.path.join(medium, "feed_records.parquet"))
+    stored = ingest.load_delivered_files(records, target)
+    assert_same_rows(stored.collect(), ingest.csv_feed_ingest(records).collect())
+    assert spark.read.parquet(f"{target}/quarantine").count() == ingest.csv_feed_quarantine(records).count()
+    with pytest.raises(ingest.BadRecordsError):
+        ingest.load_delivered_files(records, tempfile.mkdtemp(prefix="strict-", dir=scratch), strict=True)
