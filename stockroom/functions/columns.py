@@ -35,7 +35,3 @@ def calendar_parts(date: Column) -> dict[str, Column]:
 def strip_lower(text: Column) -> Column:
     """Remove leading and trailing Unicode white space, then lower-case (Unicode aware)."""
     return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
-
-
-def month_start(date: Column) -> Column:
-    return F.trunc(date, "month")

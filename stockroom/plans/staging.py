@@ -37,11 +37,6 @@ def read_staged(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEED_NAMES)
 
 
-def partition_counts(feed: DataFrame) -> DataFrame:
-    """Rows per (sale_year, sale_month) partition of ``feed``."""
-    return with_partitions(feed).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def stage_feed_parquet(feed: DataFrame, path: str) -> DataFrame:
     """Stage the feed and return the staged set's partitions with their row counts.
 

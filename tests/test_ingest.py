@@ -11,7 +11,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from stockroom import runs
 from stockroom.plans import ingest
