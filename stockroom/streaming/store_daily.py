@@ -1,11 +1,12 @@
 """Per-store daily revenue from the record stream, closed by an event-time watermark.
 
-Event time is the sale date (as UTC midnight). Each (store, day) total is
-emitted once, when the watermark - the latest sale date seen minus the
-allowed lateness - passes the end of that day; records dated before the
-watermark arrive too late and are dropped, as are repeated deliveries of
-a record while its day is still open. State is bounded by the lateness:
-closed days are evicted.
+Event time is the sale date (as UTC midnight). The watermark is the latest
+sale date seen so far minus the allowed lateness. Each (store, day) total is
+emitted once, in the micro-batch where the watermark passes the end of that
+day; a record that reaches a micro-batch after its day was emitted (it is
+older than the previous batch's watermark) is dropped, and a repeated
+delivery of a record is counted once while its day is open. State is
+bounded by the lateness: closed days are evicted.
 """
 
 from __future__ import annotations

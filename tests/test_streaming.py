@@ -88,3 +88,36 @@ def test_watermark_drops_late_days_and_counts_each_record_once(spark, medium, la
     assert joined.count() == out.count()
     assert joined.where(F.col("records") > F.col("n")).count() == 0
     assert out.groupBy("store_name", "sale_day").count().where("count > 1").count() == 0
+
+
+def test_records_for_closed_days_are_dropped(spark, scratch):
+    import datetime as dt
+
+    from stockroom.schemas import RECORDS_SCHEMA
+
+    from .test_ingest import HEADER, _record
+
+    folder = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+
+    def deliver(i, name, sale_dates):
+        # Made-up deliveries for the test: one file per batch, all sold at store "S".
+        at = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=i)
+        rows = [(name, 0, at, HEADER)] + [
+            (name, n + 1, at, _record(sale_date=d, store_name="S", sale_total_price="1.00"))
+            for n, d in enumerate(sale_dates)]
+        path = os.path.join(folder, f"delivery-{i:04d}.parquet")
+        spark.createDataFrame(rows, RECORDS_SCHEMA).toPandas().to_parquet(path, index=False)
+        os.utime(path, (1_000_000 + i * 60, 1_000_000 + i * 60))
+
+    deliver(0, "a.csv", ["2021-01-05", "2021-01-06"])
+    deliver(1, "b.csv", ["2021-02-10"])           # moves the watermark to 2021-01-27
+    deliver(2, "c.csv", ["2021-01-05"])           # arrives while 2021-01-05 closes: counted
+    deliver(3, "a.csv", ["2021-01-05", "2021-01-06"])  # repeat delivery after both days closed
+    deliver(4, "d.csv", ["2021-01-06"])           # a new record for a closed day
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    SD.start_store_daily(SI.read_landing(spark, folder, files_per_batch=1), f"{root}/out", f"{root}/ck",
+                         lateness_days=14, available_now=True).awaitTermination()
+    out = spark.read.parquet(f"{root}/out").collect()
+    days = {r["sale_day"].isoformat(): r["records"] for r in out}
+    assert days == {"2021-01-05": 2, "2021-01-06": 1}
+    assert len(out) == 2
