@@ -116,3 +116,13 @@ def test_forecast_has_twelve_months_per_category(spark, medium):
     assert out.count() == 12 * cats
     assert out.where(F.col("forecast_revenue") < 0).count() == 0
     assert out.select("year").distinct().count() == 1
+
+
+def test_identity_clusters_settle_on_a_long_chain(spark):
+    # Made-up chain for the test: id i shares an address with id i + 1, ids given in shuffled order.
+    n = 300
+    rows = [(i, f"m{i}@x.test") for i in range(n)] + [(i + 1, f"m{i}@x.test") for i in range(n - 1)]
+    rows = sorted(rows, key=lambda r: (r[0] * 7919) % 1009)
+    feed = spark.createDataFrame(rows, "sale_customer_id bigint, customer_email string")
+    got = analytics.customer_identity_clusters(feed, max_rounds=40).collect()
+    assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(0, n)}
