@@ -73,4 +73,7 @@ def test_aggregates_are_partial_before_exchange(spark, small):
 
 @pytest.mark.parametrize("name", ["csv_feed_ingest", "csv_feed_quarantine", "late_record_report"])
 def test_csv_parser_runs_once_per_record(spark, small, name):
-    assert plan_text(getattr(runs, name)(spark, small)).count("from_csv(") == 1
+    from stockroom.plans import ingest
+    from stockroom.sources.tables import read_records
+
+    assert plan_text(getattr(ingest, name)(read_records(spark, small))).count("from_csv(") == 1
