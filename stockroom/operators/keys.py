@@ -51,6 +51,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def asc_nulls_first(columns: Sequence[str | Column]) -> list[Column]:
+    """Ascending orderings with NULLs first, the order used for ties and numbering."""
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in columns]
 
 

@@ -27,14 +27,17 @@ class BadRecordsError(RuntimeError):
 
 
 def parsed_first_deliveries(records: DataFrame) -> DataFrame:
+    """Parsed data records of each file's first delivery, with ``_reason`` for bad ones."""
     return parse_records(data_records(records))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """Rows that parsed: file_name, record_no and the 50 typed feed columns."""
     return parsed.where(F.col("_reason").isNull()).select(*INGEST_COLUMNS)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
+    """Rows that did not parse, with the record text and the reason."""
     return parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "record_no", "arrived_at", "record", F.col("_reason").alias("reason"))
 

@@ -59,6 +59,7 @@ def product_ratings(star: StarView) -> DataFrame:
 # Customers
 
 def top10_customers(star: StarView) -> DataFrame:
+    """The ten customers with the most revenue, with name and country; ties go to the smaller customer id."""
     per = _per(star, "customer_key", _revenue("total_spent"))
     named = per.join(star.customer.select("customer_key", "customer_id", "first_name", "last_name", "country"),
                      "customer_key")
@@ -97,6 +98,7 @@ def monthly_trends(star: StarView) -> DataFrame:
 
 
 def yearly_trends(star: StarView) -> DataFrame:
+    """Revenue and units per calendar year with sales, in year order."""
     per_day = _per(star, "date_key", _revenue(), _units())
     dated = star.with_calendar(per_day, ("year",))
     out = dated.groupBy("year").agg(
@@ -147,6 +149,7 @@ def cumulative_monthly_revenue(star: StarView) -> DataFrame:
 # Stores
 
 def top5_stores(star: StarView) -> DataFrame:
+    """The five stores (by name) with the most revenue, with city and country; ties by name."""
     per = _per(star, "store_key", _revenue())
     named = per.join(star.store.select("store_key", "name", "city", "country"), "store_key")
     ranked = top_k(named, 5, [F.col("revenue").desc_nulls_last(), F.col("name").asc_nulls_first()])
@@ -154,6 +157,7 @@ def top5_stores(star: StarView) -> DataFrame:
 
 
 def sales_by_city_country(star: StarView) -> DataFrame:
+    """Revenue and units per store city and country, largest revenue first; no subtotals."""
     per = _per(star, "store_key", _revenue(), _units())
     placed = per.join(star.store.select("store_key", "city", "country"), "store_key")
     out = placed.groupBy("city", "country").agg(
@@ -164,6 +168,7 @@ def sales_by_city_country(star: StarView) -> DataFrame:
 
 
 def avg_check_by_store(star: StarView) -> DataFrame:
+    """Revenue over the number of sale lines that carry a quantity, per store."""
     per = _avg_check(star, "store_key").join(star.store.select("store_key", "name"), "store_key")
     return per.select("name", ratio(F.col("revenue"), F.col("priced")).alias("avg_check"))
 
@@ -188,6 +193,7 @@ def _supplier_sales(star: StarView) -> DataFrame:
 
 
 def top5_suppliers(star: StarView) -> DataFrame:
+    """The five suppliers with the most revenue from their products' sales; ties by name."""
     per = _supplier_sales(star).groupBy("name", "city", "country").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
     return top_k(per, 5, [F.col("revenue").desc_nulls_last(), F.col("name").asc_nulls_first()])
@@ -205,6 +211,7 @@ def avg_price_by_supplier(star: StarView) -> DataFrame:
 
 
 def sales_by_supplier_country(star: StarView) -> DataFrame:
+    """Revenue and units per supplier country, largest revenue first."""
     out = _supplier_sales(star).groupBy("country").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("quantity").cast("long").alias("quantity"),
@@ -215,6 +222,7 @@ def sales_by_supplier_country(star: StarView) -> DataFrame:
 # Product quality
 
 def highest_rated_products(star: StarView) -> DataFrame:
+    """The ten highest-rated products, unrated last; ties by product id."""
     ranked = top_k(star.product, 10, [F.col("rating").desc_nulls_last(), F.col("product_id").asc_nulls_first()])
     return ranked.select("product_id", "name", "rating")
 
@@ -226,6 +234,7 @@ def lowest_rated_products(star: StarView) -> DataFrame:
 
 
 def top_reviewed_products(star: StarView) -> DataFrame:
+    """The ten products with the most reviews, NULL counts last; ties by product id."""
     ranked = top_k(star.product, 10, [F.col("reviews").desc_nulls_last(), F.col("product_id").asc_nulls_first()])
     return ranked.select("product_id", "name", "reviews")
 

@@ -18,6 +18,7 @@ PARTITION_COLUMNS = ("sale_year", "sale_month")
 
 
 def with_partitions(feed: DataFrame) -> DataFrame:
+    """The feed with its sale year and month as partition columns."""
     return feed.select(*FEED_NAMES, F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"))
 
 

@@ -40,6 +40,7 @@ FACT_KEYS = ("sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id
 
 
 def feed_columns_for_star() -> list[str]:
+    """The feed columns that the star tables read."""
     cols = {"sale_date", "sale_quantity", "sale_total_price", "product_price"}
     for dim in (STAR_CUSTOMER, STAR_SELLER, STAR_PRODUCT, STAR_STORE, STAR_SUPPLIER):
         cols.add(dim.key_source)
@@ -63,19 +64,23 @@ def _keyed(df: DataFrame, dim: Dimension) -> DataFrame:
 
 
 def star_customer(feed: DataFrame) -> DataFrame:
+    """Customers: one row per customer id with its earliest sale's attributes."""
     return _keyed(winners(feed, STAR_CUSTOMER), STAR_CUSTOMER).select(*STAR_CUSTOMER.columns)
 
 
 def star_seller(feed: DataFrame) -> DataFrame:
+    """Sellers: one row per seller id with its earliest sale's attributes."""
     return _keyed(winners(feed, STAR_SELLER), STAR_SELLER).select(*STAR_SELLER.columns)
 
 
 def star_store(feed: DataFrame) -> DataFrame:
+    """Stores: one row per store name with its earliest sale's attributes; store_id stays NULL."""
     keyed = _keyed(winners(feed, STAR_STORE), STAR_STORE)
     return keyed.withColumn("store_id", F.lit(None).cast("long")).select(*STAR_STORE.columns)
 
 
 def star_supplier(feed: DataFrame) -> DataFrame:
+    """Suppliers: one row per supplier name with its earliest sale's attributes."""
     return _keyed(winners(feed, STAR_SUPPLIER), STAR_SUPPLIER).select(*STAR_SUPPLIER.columns)
 
 

@@ -10,6 +10,7 @@ from stockroom.schemas import FEED_SCHEMA, RECORDS_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -61,6 +61,7 @@ class DeliverySink:
         self.aggregates = aggregates or {}
 
     def path(self, name: str) -> str:
+        """The folder of one of the sink's tables."""
         return f"{self.target}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
@@ -108,9 +109,11 @@ class DeliverySink:
         return spark.read.parquet(self.path("feed")).select(*INGEST_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Every record set aside so far, with its reason."""
         return spark.read.parquet(self.path("quarantine")).select(*QUARANTINE_COLUMNS)
 
     def loaded_files(self, spark: SparkSession) -> DataFrame:
+        """The ledger: each taken file with the arrival time of the delivery that counts."""
         return spark.read.parquet(self.path("ledger")).select("file_name", "arrived_at")
 
 
