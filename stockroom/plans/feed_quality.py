@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import strip_lower
 from stockroom.operators.checks import duplicate_keys
+from stockroom.operators.joins import lookup_join
 from stockroom.schemas import (
     FEED_NAMES,
     STAR_CUSTOMER,
@@ -65,8 +66,19 @@ def feed_column_profile(feed: DataFrame) -> DataFrame:
 
 
 def feed_duplicate_rows(feed: DataFrame) -> DataFrame:
-    """Rows identical in all 50 columns that occur more than once, with their number of copies."""
-    return feed.groupBy(*FEED_NAMES).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Rows identical in all 50 columns that occur more than once, with their number of copies.
+
+    Most rows are unique, so grouping by all columns would shuffle the whole
+    feed. Instead a first pass shuffles only a 64-bit hash of each row with
+    its count; rows whose hash occurs more than once are the candidates, and
+    only they are grouped by their full values, so a hash collision never
+    reports rows that differ.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in FEED_NAMES]).alias("_h")
+    repeated = feed.select(row_hash).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > 1).select("_h")
+    candidates = lookup_join(feed.select("*", row_hash), repeated, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*FEED_NAMES).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def prior_key_duplicates(prior_customers: DataFrame, prior_products: DataFrame) -> DataFrame:
