@@ -126,3 +126,28 @@ def test_identity_clusters_settle_on_a_long_chain(spark):
     feed = spark.createDataFrame(rows, "sale_customer_id bigint, customer_email string")
     got = analytics.customer_identity_clusters(feed, max_rounds=40).collect()
     assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(0, n)}
+
+
+def _series(spark, value):
+    # Made-up monthly revenue for the test: two categories over four full years.
+    rows = [(c, y, m, float(value(c, y * 12 + m - 1, m))) for c in ("a", "b") for y in range(2019, 2023)
+            for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "category string, year int, month int, revenue double")
+    return df.withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
+
+
+def test_forecast_continues_a_straight_line_exactly(spark):
+    line = _series(spark, lambda c, t, m: 1000 + (3 if c == "a" else -2) * (t - 24228))
+    got = {(r["category"], r["month"]): r["forecast_revenue"] for r in analytics.forecast_monthly(line).collect()}
+    for c, slope in (("a", 3), ("b", -2)):
+        for m in range(1, 13):
+            t = 2023 * 12 + m - 1
+            assert abs(got[(c, m)] - (1000 + slope * (t - 24228))) < 1e-6
+
+
+def test_forecast_keeps_the_seasonal_shape(spark):
+    season = [0.6, 0.7, 0.8, 0.9, 1.0, 1.0, 1.0, 1.1, 1.1, 1.2, 1.3, 1.3]
+    flat = _series(spark, lambda c, t, m: 500 * season[m - 1])
+    got = {(r["category"], r["month"]): r["forecast_revenue"] for r in analytics.forecast_monthly(flat).collect()}
+    for m in range(1, 13):
+        assert abs(got[("a", m)] - 500 * season[m - 1]) <= 0.05 * 500 * season[m - 1]
