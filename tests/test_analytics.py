@@ -151,3 +151,19 @@ def test_forecast_keeps_the_seasonal_shape(spark):
     got = {(r["category"], r["month"]): r["forecast_revenue"] for r in analytics.forecast_monthly(flat).collect()}
     for m in range(1, 13):
         assert abs(got[("a", m)] - 500 * season[m - 1]) <= 0.05 * 500 * season[m - 1]
+
+
+def test_segments_separate_obvious_groups(spark):
+    import datetime as dt
+
+    # Made-up customers for the test: big recent spenders, small lapsed buyers and mid-range regulars.
+    rows = []
+    for i in range(20):
+        rows.append((i, dt.date(2024, 12, 30), 40 + i % 3, 5000.0 + i))
+        rows.append((100 + i, dt.date(2020, 1, 10), 1, 10.0 + i))
+        rows.append((200 + i, dt.date(2023, 6, 1), 8 + i % 2, 400.0 + i))
+    rfm = spark.createDataFrame(rows, "customer_id long, last_sale_date date, sale_days long, spent double")
+    got = {r["customer_id"]: r["segment"] for r in analytics.segment_customers(rfm, k=3).collect()}
+    assert {got[i] for i in range(20)} == {1}
+    assert {got[200 + i] for i in range(20)} == {2}
+    assert {got[100 + i] for i in range(20)} == {3}
