@@ -1,4 +1,11 @@
-"""Lookup joins that broadcast the dimension side only behind a size check."""
+"""Lookup joins that broadcast the lookup side only behind a size check.
+
+The check uses the lookup's exact row count (an action, so the lookup should
+be cheap to count: checkpointed, or a small aggregate) and a conservative
+estimate of its width from the schema. Within both limits the lookup is
+broadcast; beyond them the join stays a shuffle join, where adaptive
+execution splits skewed keys at run time.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +13,60 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A lookup side is broadcast only when it has at most this many rows. The
-# lookup sides passed here are narrow (a key and a few attributes), so this
-# stays far below executor memory.
+# Default limits; the session settings stockroom.broadcast.maxRows and
+# stockroom.broadcast.maxBytes override them.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+
+# Assumed bytes per value when estimating a broadcast's size; text is taken
+# generously, since names, emails and descriptions dominate the lookups.
+_TEXT_BYTES = 64
+
+
+def _value_bytes(dtype: T.DataType) -> int:
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return _TEXT_BYTES
+    if isinstance(dtype, T.DecimalType):
+        return 16
+    if isinstance(dtype, T.StructType):
+        return sum(_value_bytes(f.dataType) for f in dtype.fields)
+    return 8
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes per row of ``df`` (plus a fixed per-row overhead)."""
+    return 16 + sum(_value_bytes(f.dataType) for f in df.schema.fields)
+
+
+def _limits(df: DataFrame) -> tuple[int, int]:
+    conf = df.sparkSession.conf
+    rows = int(conf.get("stockroom.broadcast.maxRows", None) or BROADCAST_ROW_LIMIT)
+    size = int(conf.get("stockroom.broadcast.maxBytes", None) or BROADCAST_BYTE_LIMIT)
+    return rows, size
+
+
+def fits_broadcast(lookup: DataFrame, rows: int) -> bool:
+    """Whether a lookup of ``rows`` rows is within both broadcast limits."""
+    max_rows, max_bytes = _limits(lookup)
+    return rows <= max_rows and rows * row_bytes(lookup) <= max_bytes
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str] | object,
-                how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``fact`` to ``lookup``, broadcasting ``lookup`` only if its row count is bounded.
-
-    The count is an action, so ``lookup`` should be cheap to count (already
-    checkpointed, or a small aggregate). Beyond the limit the join stays a
-    shuffle join, and adaptive execution splits skewed fact keys.
-    """
-    if lookup.count() <= row_limit:
+                how: str = "inner") -> DataFrame:
+    """Join ``fact`` to ``lookup``, broadcasting ``lookup`` only if its counted size is within the limits."""
+    if fits_broadcast(lookup, lookup.count()):
         lookup = F.broadcast(lookup)
     return fact.join(lookup, on, how)
 
 
-def lookup_joins(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner",
-                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_joins(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str | Sequence[str]]],
+                 how: str = "inner") -> DataFrame:
     """Join ``fact`` to several lookups in turn; their row counts are taken as concurrent jobs."""
     from stockroom.operators.concurrent import run_all
 
     sizes = run_all([lambda lk=lk: lk.count() for lk, _ in lookups])
     for (lookup, on), rows in zip(lookups, sizes):
-        fact = fact.join(F.broadcast(lookup) if rows <= row_limit else lookup, on, how)
+        fact = fact.join(F.broadcast(lookup) if fits_broadcast(lookup, rows) else lookup, on, how)
     return fact

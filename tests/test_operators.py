@@ -86,3 +86,33 @@ def test_ratio_and_change_never_raise(spark):
 def test_strip_lower_handles_unicode_space_and_case(spark):
     df = spark.createDataFrame([("  ANNA ",), ("Émile ",), ("ВАСЯ",)], "s string")
     assert [r[0] for r in df.select(strip_lower(F.col("s"))).collect()] == ["anna", "émile", "вася"]
+
+
+def test_lookup_join_broadcasts_only_within_limits(spark):
+    import contextlib
+    import io
+
+    from stockroom.operators.joins import lookup_join
+
+    fact = spark.range(100).select((F.col("id") % 10).alias("k"))
+    lookup = spark.range(10).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(lookup_join(fact, lookup, "k"))
+        spark.conf.set("stockroom.broadcast.maxRows", "5")
+        assert "BroadcastHashJoin" not in plan(lookup_join(fact, lookup, "k"))
+        spark.conf.unset("stockroom.broadcast.maxRows")
+        spark.conf.set("stockroom.broadcast.maxBytes", "100")
+        assert "BroadcastHashJoin" not in plan(lookup_join(fact, lookup, "k"))
+    finally:
+        spark.conf.unset("stockroom.broadcast.maxBytes")
+        spark.conf.unset("stockroom.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert lookup_join(fact, lookup, "k").count() == 100
