@@ -89,3 +89,21 @@ def test_staged_feed_reads_back_as_feed(spark, small, scratch):
     assert_same_rows(staging.read_staged(spark, path).collect(), feed.collect())
     staging.stage_feed(feed.where(F.year("sale_date") == 2020), path)
     assert_same_rows(staging.read_staged(spark, path).collect(), feed.collect())
+
+
+def test_stored_tables_are_queryable_with_sql(spark, small, scratch):
+    from stockroom.sources.catalog import register_reports, register_star
+
+    star_dir = os.path.join(scratch, "star-for-sql")
+    report_dir = os.path.join(scratch, "reports-for-sql")
+    feed = read_feed(spark, small)
+    pipelines.store_star(feed, star_dir)
+    pipelines.publish_reports(spark, star_dir, report_dir)
+    assert len(register_star(spark, star_dir)) == 7
+    assert len(register_reports(spark, report_dir, prefix="r_")) == 20
+    total = spark.sql("SELECT sum(total_price) FROM star_sales").first()[0]
+    assert spark.sql("SELECT sum(revenue) FROM r_yearly_trends").first()[0] == total
+    top = spark.sql("SELECT p.product_id FROM star_sales s JOIN star_product p USING (product_sk) "
+                    "GROUP BY p.product_id ORDER BY sum(s.quantity) DESC, p.product_id LIMIT 1").first()[0]
+    assert spark.sql("SELECT product_id FROM r_top10_products ORDER BY total_quantity DESC, product_id "
+                     "LIMIT 1").first()[0] == top
