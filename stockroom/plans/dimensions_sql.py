@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for merging the feed into the existing dimensions."""
+"""Expected-result SQL (DuckDB dialect) for merging the feed into the existing dimensions."""
 
 from __future__ import annotations
 

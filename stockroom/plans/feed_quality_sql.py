@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed data-quality audits."""
+"""Expected-result SQL (DuckDB dialect) for the feed data-quality audits."""
 
 from __future__ import annotations
 

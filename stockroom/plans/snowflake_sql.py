@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snowflake tables and its audits.
+"""Expected-result SQL (DuckDB dialect) for the snowflake tables and its audits.
 
 The fact here is built with an explicit join and per-row ids, the brute-force
 way, so it checks the DataFrame code's per-key counting independently.

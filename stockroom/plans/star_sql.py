@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star tables and the star reports.
+"""Expected-result SQL (DuckDB dialect) for the star tables and the star reports.
 
 Each constant is one self-contained query over the views ``sale_feed``,
 ``feed_records``, ``prior_customers`` and ``prior_products``. They state the

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference query."""
+"""Multiset comparison of a Spark result with a DuckDB query stating the expected result."""
 
 from __future__ import annotations
 

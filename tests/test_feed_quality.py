@@ -1,4 +1,4 @@
-"""Feed audits match their reference SQL, on regular and on deliberately dirty tables."""
+"""Feed audits match their expected-result SQL, on regular and on deliberately dirty tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Star, report and snowflake jobs match their reference SQL on tables with NULLs and repeated rows."""
+"""Star, report and snowflake jobs match their expected-result SQL on tables with NULLs and repeated rows."""
 
 from __future__ import annotations
 

@@ -58,7 +58,7 @@ def test_top_k_cuts_ties(spark):
 
 
 def test_checks_find_planted_faults(spark):
-    # Made-up rows with one NULL name, one repeated key, two NULL keys and one orphan reference.
+    # Made-up rows with one NULL name, one repeated key, two NULL keys and one orphan parent link.
     child = spark.createDataFrame([(1, "a", 10), (2, None, 10), (2, "c", 11), (None, "d", None), (None, "e", 99)],
                                   "k int, name string, parent int")
     parent = spark.createDataFrame([(10,), (11,)], "id int")

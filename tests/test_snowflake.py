@@ -1,4 +1,4 @@
-"""Snowflake tables and audits match their reference SQL."""
+"""Snowflake tables and audits match their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Star-based reports match their reference SQL on the sf0.01 tables."""
+"""Star-based reports match their expected-result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Star tables match their reference SQL; surrogate keys are dense and ordered."""
+"""Star tables match their expected-result SQL; surrogate keys are dense and ordered."""
 
 from __future__ import annotations
 
