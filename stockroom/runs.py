@@ -8,6 +8,7 @@ also store tables write them under :func:`output_root`.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,16 @@ from stockroom.streaming import store_daily as SD
 def output_root(spark: SparkSession, folder: str) -> str:
     """Where jobs store their tables: ``stockroom.output.dir``, else the session's warehouse folder.
 
-    Each input folder gets its own subfolder, so jobs over different inputs
-    never replace each other's tables.
+    Each input folder gets its own subfolder (its name and a short hash of
+    its full path), so jobs over different inputs never replace each other's
+    tables.
     """
     base = spark.conf.get("stockroom.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return f"{base.rstrip('/')}/stockroom/{os.path.basename(folder.rstrip('/'))}"
+    source = folder.rstrip("/")
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:8]
+    return f"{base.rstrip('/')}/stockroom/{os.path.basename(source)}-{tag}"
 
 
 def _star_report(fn):
