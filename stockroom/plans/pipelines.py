@@ -168,15 +168,21 @@ def store_star(feed: DataFrame, target: str) -> None:
 def publish_reports(spark: SparkSession, star_folder: str, target: str) -> DataFrame:
     """Compute the twenty reports from the stored star under ``star_folder`` and replace each report table.
 
-    Every report is its own write, submitted as concurrent jobs, and its row
-    count is read back from what was written.
+    The fact's totals per product, customer, store and date are computed
+    once and kept while publishing, so the fact is read four times rather
+    than once per report. Every report is its own write, submitted as
+    concurrent jobs, and its row count is read back from what was written.
     """
     star = read_star(spark, star_folder)
+    star.keep_totals()
 
     def publish(name):
         path = f"{target.rstrip('/')}/{name}"
         overwrite_table(R.REPORTS[name](star), path)
         return (name, spark.read.parquet(path).count())
 
-    rows = run_all([lambda n=n: publish(n) for n in R.REPORTS])
+    try:
+        rows = run_all([lambda n=n: publish(n) for n in R.REPORTS])
+    finally:
+        star.release_totals()
     return spark.createDataFrame(rows, REPORT_SUMMARY)

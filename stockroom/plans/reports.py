@@ -3,7 +3,8 @@
 Every report aggregates the fact on its dimension key first (a partial
 aggregate per map task, so a hot product or customer collapses before the
 shuffle) and only then joins the much smaller per-key result to the
-dimension. "Revenue" is always the sum of the recorded line totals.
+dimension. The per-key totals come from :meth:`StarView.totals`, so a job
+publishing many reports can compute each of them once. "Revenue" is always the sum of the recorded line totals.
 Sums skip NULLs and are NULL when every summed value is NULL.
 """
 
@@ -18,10 +19,6 @@ from stockroom.operators.stats import pearson
 from stockroom.plans.star import StarView
 
 
-def _per(star: StarView, key: str, *aggs) -> DataFrame:
-    return star.sales.groupBy(key).agg(*aggs)
-
-
 def _revenue(name: str = "revenue"):
     return F.sum("total_price").alias(name)
 
@@ -34,14 +31,15 @@ def _units(name: str = "quantity"):
 
 def top10_products(star: StarView) -> DataFrame:
     """The ten products with the most units sold; ties go to the smaller product id."""
-    per = _per(star, "product_key", _units("total_quantity"), _revenue("total_revenue"))
+    per = star.totals("product_key").select(
+        "product_key", F.col("quantity").alias("total_quantity"), F.col("revenue").alias("total_revenue"))
     named = per.join(star.product.select("product_key", "product_id", "name", "category"), "product_key")
     ranked = top_k(named, 10, [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_first()])
     return ranked.select("product_id", "name", "category", "total_quantity", "total_revenue")
 
 
 def _product_totals(star: StarView) -> DataFrame:
-    return _per(star, "product_key", _units(), _revenue(), F.count(F.lit(1)).alias("lines"))
+    return star.totals("product_key").select("product_key", "quantity", "revenue", "lines")
 
 
 def revenue_by_category(star: StarView) -> DataFrame:
@@ -60,7 +58,7 @@ def product_ratings(star: StarView) -> DataFrame:
 
 def top10_customers(star: StarView) -> DataFrame:
     """The ten customers with the most revenue, with name and country; ties go to the smaller customer id."""
-    per = _per(star, "customer_key", _revenue("total_spent"))
+    per = star.totals("customer_key").select("customer_key", F.col("revenue").alias("total_spent"))
     named = per.join(star.customer.select("customer_key", "customer_id", "first_name", "last_name", "country"),
                      "customer_key")
     ranked = top_k(named, 10, [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_first()])
@@ -74,7 +72,7 @@ def customers_by_country(star: StarView) -> DataFrame:
 
 
 def _avg_check(star: StarView, key: str) -> DataFrame:
-    return _per(star, key, _revenue(), F.count("quantity").alias("priced"))
+    return star.totals(key).select(key, "revenue", "priced")
 
 
 def avg_check_by_customer(star: StarView) -> DataFrame:
@@ -88,7 +86,7 @@ def avg_check_by_customer(star: StarView) -> DataFrame:
 
 def monthly_trends(star: StarView) -> DataFrame:
     """Revenue and units per calendar month with sales, in date order."""
-    per_day = _per(star, "date_key", _revenue(), _units())
+    per_day = star.totals("date_key").select("date_key", "revenue", "quantity")
     dated = star.with_calendar(per_day, ("year", "month"))
     out = dated.groupBy("year", "month").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
@@ -99,7 +97,7 @@ def monthly_trends(star: StarView) -> DataFrame:
 
 def yearly_trends(star: StarView) -> DataFrame:
     """Revenue and units per calendar year with sales, in year order."""
-    per_day = _per(star, "date_key", _revenue(), _units())
+    per_day = star.totals("date_key").select("date_key", "revenue", "quantity")
     dated = star.with_calendar(per_day, ("year",))
     out = dated.groupBy("year").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
@@ -150,7 +148,7 @@ def cumulative_monthly_revenue(star: StarView) -> DataFrame:
 
 def top5_stores(star: StarView) -> DataFrame:
     """The five stores (by name) with the most revenue, with city and country; ties by name."""
-    per = _per(star, "store_key", _revenue())
+    per = star.totals("store_key").select("store_key", "revenue")
     named = per.join(star.store.select("store_key", "name", "city", "country"), "store_key")
     ranked = top_k(named, 5, [F.col("revenue").desc_nulls_last(), F.col("name").asc_nulls_first()])
     return ranked.select("name", "city", "country", "revenue")
@@ -158,7 +156,7 @@ def top5_stores(star: StarView) -> DataFrame:
 
 def sales_by_city_country(star: StarView) -> DataFrame:
     """Revenue and units per store city and country, largest revenue first; no subtotals."""
-    per = _per(star, "store_key", _revenue(), _units())
+    per = star.totals("store_key").select("store_key", "revenue", "quantity")
     placed = per.join(star.store.select("store_key", "city", "country"), "store_key")
     out = placed.groupBy("city", "country").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
@@ -241,7 +239,7 @@ def top_reviewed_products(star: StarView) -> DataFrame:
 
 def rating_sales_correlation(star: StarView) -> DataFrame:
     """Pearson correlation of rating and units sold over products with sales; NULLs count as 0."""
-    per = _per(star, "product_key", _units())
+    per = star.totals("product_key").select("product_key", "quantity")
     rated = per.join(star.product.select("product_key", "rating"), "product_key")
     return pearson(rated, "rating", "quantity", "rating_sales_correlation")
 
@@ -250,7 +248,7 @@ def rating_sales_correlation(star: StarView) -> DataFrame:
 
 def top_products_per_category(star: StarView) -> DataFrame:
     """The three products with the most revenue in each category; ties by product id."""
-    per = _per(star, "product_key", _revenue())
+    per = star.totals("product_key").select("product_key", "revenue")
     named = per.join(star.product.select("product_key", "product_id", "name", "category"), "product_key")
     ranked = top_k_per_group(named, ["category"], 3,
                              [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_first()])

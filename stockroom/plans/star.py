@@ -13,7 +13,7 @@ identify the same rows one-to-one and need no dense numbering pass.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -211,6 +211,37 @@ class StarView:
     supplier: DataFrame
     date: DataFrame
     dated: bool
+    _totals: dict = field(default_factory=dict, repr=False)
+    _kept: list = field(default_factory=list, repr=False)
+
+    def totals(self, key: str) -> DataFrame:
+        """Fact totals per ``key``: revenue, quantity, lines and priced (lines with a quantity).
+
+        Sums skip NULLs and are NULL when every summed value is NULL. Reports
+        that need fewer columns get the others pruned by the optimizer.
+        """
+        if key not in self._totals:
+            self._totals[key] = self.sales.groupBy(key).agg(
+                F.sum("total_price").alias("revenue"),
+                F.sum("quantity").alias("quantity"),
+                F.count(F.lit(1)).alias("lines"),
+                F.count("quantity").alias("priced"),
+            )
+        return self._totals[key]
+
+    def keep_totals(self, keys: tuple[str, ...] = ("product_key", "customer_key", "store_key", "date_key")) -> None:
+        """Compute and keep the per-key totals, so that many reports read the fact once per key."""
+        for key in keys:
+            kept = self.totals(key).persist(StorageLevel.MEMORY_AND_DISK)
+            self._totals[key] = kept
+            self._kept.append(kept)
+        run_all([lambda df=df: df.count() for df in self._kept])
+
+    def release_totals(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+        self._totals.clear()
 
     def with_calendar(self, df: DataFrame, parts: tuple[str, ...]) -> DataFrame:
         """Add calendar columns (year, month, weekday, sale_date, ...) for ``date_key``."""
