@@ -129,15 +129,15 @@ def _write_all(tables: dict[str, DataFrame], target: str) -> None:
     run_all([lambda n=n, df=df: overwrite_table(df, f"{target.rstrip('/')}/{n}") for n, df in tables.items()])
 
 
-def load_star(feed: DataFrame, target: str, fail_on_violation: bool = True) -> DataFrame:
+def load_star(feed: DataFrame, target: str, fail_on_violation: bool = True, read_once: bool = True) -> DataFrame:
     """Build, check and store the seven star tables under ``target``; returns the check counts.
 
     Nothing is written when any count is non-zero. Then the job raises,
     unless ``fail_on_violation`` is false, in which case it only returns
-    the counts.
+    the counts. ``read_once`` is passed to :func:`build_star`.
     """
     spark = feed.sparkSession
-    tables = build_star(feed)
+    tables = build_star(feed, read_once)
     summary = spark.createDataFrame(star_checks(tables), STAR_SUMMARY)
     clean = all(r[2] == 0 and r[3] == 0 and r[4] == 0 for r in summary.collect())
     if clean:
@@ -160,9 +160,9 @@ def load_snowflake(feed: DataFrame, target: str, fail_on_violation: bool = True)
     return summary
 
 
-def store_star(feed: DataFrame, target: str) -> None:
+def store_star(feed: DataFrame, target: str, read_once: bool = True) -> None:
     """Build and store the star tables without the constraint gate (reports read them regardless)."""
-    _write_all(build_star(feed), target)
+    _write_all(build_star(feed, read_once), target)
 
 
 def publish_reports(spark: SparkSession, star_folder: str, target: str) -> DataFrame:

@@ -158,16 +158,20 @@ STAR_TABLES = ("star_customer", "star_seller", "star_product", "star_store", "st
                "star_date", "star_sales")
 
 
-def build_star(feed: DataFrame) -> dict[str, DataFrame]:
-    """All seven star tables from one pass over the feed.
-
-    The projected feed is persisted and filled by one pass, so the seven
-    tables read the source once; the independent dimensions are built as
-    concurrent jobs. Every dimension is checkpointed by its key numbering,
-    so the fact's lookups read those copies.
+def build_star(feed: DataFrame, read_once: bool = True) -> dict[str, DataFrame]:
+    """All seven star tables; the independent dimensions are built as concurrent jobs.
+
+    With ``read_once`` the projected feed is persisted and filled by one
+    pass, so the seven tables read the source once. On a very large feed,
+    ``read_once=False`` lets each table scan only its own columns instead,
+    which reads a little more but keeps no feed-sized copy on the executors.
+    Every dimension is checkpointed by its key numbering, so the fact's
+    lookups read those copies.
     """
-    staged = feed.select(*feed_columns_for_star()).persist(StorageLevel.MEMORY_AND_DISK)
-    staged.count()
+    staged = feed.select(*feed_columns_for_star())
+    if read_once:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        staged.count()
     builders = {
         "star_supplier": star_supplier,
         "star_customer": star_customer,
@@ -188,7 +192,8 @@ def build_star(feed: DataFrame) -> dict[str, DataFrame]:
         tables["star_store"],
     )
     # Every table now reads its own checkpoint, not the staged feed.
-    staged.unpersist()
+    if read_once:
+        staged.unpersist()
     return {name: tables[name] for name in STAR_TABLES}
 
 

@@ -42,3 +42,12 @@ def test_revenue_is_conserved_without_null_keys(spark, medium):
         assert report(star).agg(F.sum(column)).first()[0] == total
     # Every product links to a supplier here, so the supplier countries cover all revenue too.
     assert R.sales_by_supplier_country(star).agg(F.sum("revenue")).first()[0] == total
+
+
+def test_star_is_the_same_with_or_without_the_feed_cache(spark, small):
+    feed = read_feed(spark, small)
+    cached = S.build_star(feed, read_once=True)
+    scanned = S.build_star(feed, read_once=False)
+    for name in ("star_customer", "star_product", "star_date"):
+        assert_same_rows(scanned[name].collect(), cached[name].collect())
+    assert_same_rows(scanned["star_sales"].drop("sale_sk").collect(), cached["star_sales"].drop("sale_sk").collect())
