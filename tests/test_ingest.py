@@ -176,3 +176,44 @@ def test_load_writes_feed_and_quarantine(spark, medium, scratch):
     assert spark.read.parquet(f"{target}/quarantine").count() == ingest.csv_feed_quarantine(records).count()
     with pytest.raises(ingest.BadRecordsError):
         ingest.load_delivered_files(records, tempfile.mkdtemp(prefix="strict-", dir=scratch), strict=True)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_late_records_match_python(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    rows = pq.read_table(os.path.join(folder, "feed_records.parquet")).to_pylist()
+    good, _ = python_parse(rows)
+    first = {}
+    for r in rows:
+        if r["file_name"] not in first or r["arrived_at"] < first[r["file_name"]]:
+            first[r["file_name"]] = r["arrived_at"]
+    date_index = [n for n, _ in FEED_COLUMNS].index("sale_date") + 2
+    per = {}
+    for g in good:
+        arrived = first[g[0]]
+        day = arrived.astimezone(dt.timezone.utc).date()
+        late = None if g[date_index] is None else (day - g[date_index]).days
+        n, k, worst = per.get(g[0], (0, 0, None))
+        per[g[0]] = (n + 1, k + (late is not None and late > 30),
+                     worst if late is None else (late if worst is None else max(worst, late)))
+    expected = [(f, first[f], n, k, w) for f, (n, k, w) in per.items()]
+    assert_same_rows(runs.late_record_report(spark, folder).collect(), expected)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_file_audit_matches_python(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    rows = pq.read_table(os.path.join(folder, "feed_records.parquet")).to_pylist()
+    _, bad = python_parse(rows)
+    deliveries = {}
+    for r in rows:
+        deliveries.setdefault(r["file_name"], {}).setdefault(r["arrived_at"], set()).add((r["record_no"], r["record"]))
+    expected = []
+    for name, by_time in deliveries.items():
+        times = sorted(by_time)
+        content = by_time[times[0]]
+        records = sum(1 for no, _ in content if no > 0)
+        bad_here = sum(1 for b in bad if b[0] == name)
+        same = all(by_time[t] == content for t in times)
+        expected.append((name, len(times), times[0], times[-1], records, bad_here, same))
+    assert_same_rows(runs.file_load_audit(spark, folder).collect(), expected)
