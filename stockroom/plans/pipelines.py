@@ -11,9 +11,10 @@ writes is repaired by running it again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.operators.checks import count_orphans, duplicate_keys, null_rows
+from stockroom.operators.checks import count_orphans, duplicate_keys
 from stockroom.operators.concurrent import run_all
 from stockroom.plans import reports as R
 from stockroom.plans.snowflake import SNOWFLAKE_TABLES, build_snowflake
@@ -62,8 +63,22 @@ class ConstraintViolation(RuntimeError):
 
 
 def _sum_of(frames: list[DataFrame]) -> int:
-    """Add up one-row, one-column count frames."""
-    return int(sum(f.first()[0] or 0 for f in frames))
+    """Add up one-row, one-column count frames in a single job."""
+    if not frames:
+        return 0
+    union = frames[0].toDF("v")
+    for f in frames[1:]:
+        union = union.unionByName(f.toDF("v"))
+    return int(union.agg(F.sum("v")).first()[0] or 0)
+
+
+def _rows_and_nulls(df: DataFrame, required) -> tuple[int, int]:
+    """The row count and the rows with a NULL in any required column, in one aggregate."""
+    any_null = F.lit(False)
+    for c in required:
+        any_null = any_null | F.col(c).isNull()
+    row = df.agg(F.count(F.lit(1)), F.count_if(any_null)).first()
+    return int(row[0]), int(row[1] or 0)
 
 
 def star_checks(tables: dict[str, DataFrame]) -> list[tuple]:
@@ -90,9 +105,9 @@ def star_checks(tables: dict[str, DataFrame]) -> list[tuple]:
     def check(name):
         required, keys, orphans = rules[name]
         df = tables[name]
-        nulls = _sum_of([null_rows(df, required)])
+        rows, nulls = _rows_and_nulls(df, required)
         dupes = duplicate_keys(df, keys).count() if keys else 0
-        return (name, df.count(), nulls, dupes, _sum_of(orphans))
+        return (name, rows, nulls, dupes, _sum_of(orphans))
 
     return run_all([lambda n=n: check(n) for n in STAR_TABLES])
 
@@ -119,8 +134,8 @@ def snowflake_checks(tables: dict[str, DataFrame]) -> list[tuple]:
         ],
     }
     def check(name):
-        df = tables[name]
-        return (name, df.count(), _sum_of([null_rows(df, required[name])]), _sum_of(orphans.get(name, [])))
+        rows, nulls = _rows_and_nulls(tables[name], required[name])
+        return (name, rows, nulls, _sum_of(orphans.get(name, [])))
 
     return run_all([lambda n=n: check(n) for n in SNOWFLAKE_TABLES])
 
