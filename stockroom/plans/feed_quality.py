@@ -262,3 +262,19 @@ def product_price_history(feed: DataFrame) -> DataFrame:
     return starts.select(
         "product_id", F.row_number().over(versions).cast("int").alias("version"), "price",
         F.col("sale_date").alias("valid_from"), F.lead("sale_date").over(versions).alias("valid_to"))
+
+
+def store_name_variants(feed: DataFrame) -> DataFrame:
+    """Store names that differ only in case or surrounding white space, with their rows and revenue.
+
+    Each such group is one store that the star model keeps as several rows
+    (store names are compared exactly there); the output shows which names to
+    merge. Normal form: outer Unicode white space removed, then lower case.
+    """
+    rows = feed.where(F.col("store_name").isNotNull())
+    per = rows.groupBy(strip_lower(F.col("store_name")).alias("normalized_name")).agg(
+        F.count_distinct("store_name").alias("spellings"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"),
+    )
+    return per.where(F.col("spellings") >= 2)

@@ -143,3 +143,11 @@ PRODUCT_PRICE_HISTORY_SQL = (
 
 FEED_QUALITY_SQL["prior_customer_changes"] = PRIOR_CUSTOMER_CHANGES_SQL
 FEED_QUALITY_SQL["product_price_history"] = PRODUCT_PRICE_HISTORY_SQL
+
+STORE_NAME_VARIANTS_SQL = (
+    "SELECT lower(regexp_replace(store_name, '^\\s+|\\s+$', '', 'g')) AS normalized_name, "
+    "count(DISTINCT store_name) AS spellings, count(*) AS rows, "
+    "CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS revenue FROM sale_feed WHERE store_name IS NOT NULL "
+    "GROUP BY 1 HAVING count(DISTINCT store_name) >= 2")
+
+FEED_QUALITY_SQL["store_name_variants"] = STORE_NAME_VARIANTS_SQL

@@ -416,3 +416,8 @@ def prior_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's unit price as validity periods."""
     return Q.product_price_history(read_feed(spark, folder))
+
+
+def store_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Store names that differ only in case or surrounding white space."""
+    return Q.store_name_variants(read_feed(spark, folder))
