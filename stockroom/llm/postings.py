@@ -24,7 +24,7 @@ ARROW_SCHEMA = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in (
 # Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 # Bytes of text that one bucket or part stands for, which bounds what a task holds in memory.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 class Postings(NamedTuple):

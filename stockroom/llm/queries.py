@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.llm.near_duplicates import near_duplicates
 from stockroom.llm.repeats import remove_repeated_passages
 
 
@@ -16,3 +17,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those that an earlier document's passages cover, and a digest of the rest."""
     kept = remove_repeated_passages(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its class of near copies (shingles of five words, similarity 0.8 or more) and its number of links."""
+    return near_duplicates(table(spark, folder, "documents"))
