@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.llm import subwords, toxicity
+from stockroom.llm.bpe import decode_documents, encode_documents
+from stockroom.llm.decontaminate import find_contamination, is_contaminated
+from stockroom.llm.labelled import held_out, training_texts
 from stockroom.llm.near_duplicates import near_duplicates
+from stockroom.llm.quality_rules import apply_rules
 from stockroom.llm.repeats import remove_repeated_passages
 
+# Documents with at least this score are toxic.
+TOXIC = 0.7
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,3 +32,51 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its class of near copies (shingles of five words, similarity 0.8 or more) and its number of links."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its word, symbol, line and repeat counts, and whether the quality rules keep it."""
+    return apply_rules(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words lie in benchmark passages, and of how many items."""
+    found = find_contamination(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that it is of good quality, learned from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    model = subwords.train(*training_texts(docs, table(spark, folder, "labels"), "quality", per_class=1500))
+    return subwords.score_documents(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxic_scores(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """``docs`` with their toxicity as ``score``, learned from the labelled documents of ``folder``."""
+    model = toxicity.train(*training_texts(table(spark, folder, "documents"), table(spark, folder, "labels"), "toxic", per_class=1500))
+    return toxicity.score_documents(docs, model)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that its worst passage is toxic, learned from the labelled ones."""
+    scored = toxic_scores(spark, folder, table(spark, folder, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def tokenizer_definition(path: str | None = None) -> str:
+    """The tokenizer's JSON, by default of the lower-casing word tokenizer in ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of the ids and of the text decoded from them."""
+    definition = tokenizer_definition()
+    encoded = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), definition)
+    return decode_documents(encoded, definition).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

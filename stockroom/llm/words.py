@@ -14,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
 SPACE = 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[SPACE, *range(9, 14)]] = False
@@ -30,6 +33,11 @@ _BYTE_VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
+def extended(df: DataFrame, **columns: str) -> T.StructType:
+    """The schema of ``df`` with more columns, given as name and type."""
+    return T.StructType([*df.schema.fields, *(T.StructField(name, T.StructType.fromDDL(f"x {kind}")[0].dataType) for name, kind in columns.items())])
+
+
 class Words(NamedTuple):
     """Words of several texts: ``start`` and ``end`` are byte positions in ``data``, and the
     words of text ``i`` are those numbered ``first[i]`` to ``first[i + 1] - 1``."""
