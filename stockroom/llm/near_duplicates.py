@@ -199,3 +199,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = signed.select("id", "node").join(named.join(heads, "component").select("node", "class_id", "n_links"), "node")
     bare = texts.where(~F.col("text").rlike(r"[^ \t-\r]")).select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return known.select("id", "class_id", "n_links").unionByName(bare).withColumnRenamed("id", id_col)
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates, that of the smallest id.
+
+    Rows without an id stay only if their class has no id, and rows that repeat
+    both id and text are one document. ``options`` are those of
+    :func:`near_duplicates`.
+    """
+    found = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).eqNullSafe(F.col("class_id")))
+    heads = found.select(F.col(id_col).alias("_head")).distinct()
+    kept = docs.join(heads, F.col(id_col).cast("long").eqNullSafe(F.col("_head")), "left_semi")
+    return kept.withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")

@@ -31,7 +31,7 @@ RULES: Sequence[tuple[str, str, str, float | None, float | None]] = (
     ("symbols", "n_symbols", "n_words", None, 0.2),
     ("exclamation marks", "n_exclamations", "n_words", None, 0.3),
     ("stop words", "n_stop_words", "n_words", 0.02, None),
-    ("repeated lines", "n_dup_lines", "n_lines", None, 0.3),
+    ("repeated lines", "n_dup_lines", "n_lines", None, 0.6),
 )
 
 

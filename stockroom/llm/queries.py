@@ -11,9 +11,11 @@ from stockroom.llm import subwords, toxicity
 from stockroom.llm.bpe import decode_documents, encode_documents
 from stockroom.llm.decontaminate import find_contamination, is_contaminated
 from stockroom.llm.labelled import held_out, training_texts
+from stockroom.llm.link_filter import judge_pages
 from stockroom.llm.near_duplicates import near_duplicates
 from stockroom.llm.quality_rules import apply_rules
 from stockroom.llm.repeats import remove_repeated_passages
+from stockroom.llm.secrets import find_secrets
 
 # Documents with at least this score are toxic.
 TOXIC = 0.7
@@ -80,3 +82,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), definition)
     return decode_documents(encoded, definition).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many credentials its text holds, and which."""
+    found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("secrets").cast("long").alias("n_secrets"), "secrets")
+
+
+# Which hosts and paths are known to be good or bad.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether to block its url, by rule or by the links between hosts."""
+    return judge_pages(table(spark, folder, "pages"), URL_RULES)

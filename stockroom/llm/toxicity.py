@@ -7,8 +7,8 @@ gated recurrent layers run in either direction, attention pools their states
 and a logistic unit scores the window. A text is as toxic as its worst window.
 
 Documents carry one label, not one a window. Training therefore starts from the
-windows that hold the words and n-grams most typical of each label, and a
-second pass takes the windows that the network itself finds most toxic.
+windows that hold the n-grams most typical of toxic texts. Later passes take,
+of the other texts, the windows that the network wrongly finds most toxic.
 
 Equal words have equal inputs, so a task computes the gates' input part once for
 each distinct word and looks it up for every step.
@@ -181,12 +181,12 @@ def _evidence(inputs: Inputs, windows: Windows, labels: np.ndarray) -> np.ndarra
         grams[i] = np.unique(np.concatenate([inputs.grams[inputs.first[w]:inputs.first[w + 1]] for w in words] or [grams[i]]))
         table[labels[i], grams[i]] += 1
     share = (table + 0.5) / (np.bincount(labels, minlength=2)[:, None] + 1)
-    odds = (share[1] - share[0]) * np.log(share[1] / share[0]) * np.sign(share[1] - share[0])
+    odds = np.log(share[1] / share[0])
     by_word = np.append(np.maximum.reduceat(odds[inputs.grams], inputs.first[:-1]), -1)
     return by_word[windows.steps].max(axis=1)
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 8, batch: int = 128, rate: float = 0.01, seed: int = 1) -> dict:
+def train(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 128, rate: float = 0.01, hide: float = 0.6, seed: int = 1) -> dict:
     """Fit the network; without texts of both classes it scores every text by the share of class 1."""
     model, rng = new_model(seed), np.random.default_rng(seed)
     labels = np.array(labels, dtype=np.int64)
@@ -198,7 +198,7 @@ def train(texts: list[str], labels: list[int], epochs: int = 8, batch: int = 128
     scores, done = _evidence(inputs, windows, labels), 0
     for epoch in range(epochs):
         if epoch == epochs // 2:
-            scores = _score_windows(model, inputs, windows)
+            scores = np.where(labels[windows.text] == 1, scores, _score_windows(model, inputs, windows))
         chosen = _pick(scores, windows, labels, rng)
         target = labels[windows.text[chosen]]
         for rows in np.array_split(rng.permutation(len(chosen)), -(-len(chosen) // batch)):
@@ -209,7 +209,7 @@ def train(texts: list[str], labels: list[int], epochs: int = 8, batch: int = 128
             at = np.arange(length.sum()) + np.repeat(inputs.first[distinct] - (np.cumsum(length) - length), length)
             own = Inputs(inputs.word[distinct], inputs.grams[at], np.concatenate([[0], np.cumsum(length)]))
             vectors = _vectors(model, own)
-            hidden = rng.random((len(vectors), 1)) < 0.3  # some words are known by their characters only
+            hidden = rng.random((len(vectors), 1)) < hide  # some words are known by their characters only
             vectors[:, :WORD_DIM] = np.where(hidden, 0, vectors[:, :WORD_DIM])
             odds, saved = forward(model, vectors, steps, keep=True)
             grad = backward(model, own, vectors, steps, saved, ((_sigmoid(odds) - target[rows]) / len(rows)).astype(np.float32))
