@@ -18,7 +18,7 @@ def page(article, title="t"):
 @pytest.fixture(scope="module")
 def field():
     texts = [[f"Title {i}", f"The first, longer paragraph of page {i}.", f"Another one {i}."] for i in range(40)]
-    return H.train([(page("".join(f"<p>{t}</p>" for t in own)), "\n\n".join(own)) for own in texts])
+    return H.train([(page(f"<h1>{own[0]}</h1><p>{own[1]}</p><p>{own[2]}</p>"), "\n\n".join(own)) for own in texts])
 
 
 def test_blocks():
