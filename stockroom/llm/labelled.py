@@ -21,5 +21,6 @@ def training_texts(docs: DataFrame, labels: DataFrame, label_col: str, per_class
     chosen = [usable.where(F.col("_label") == k).orderBy(F.xxhash64(id_col), id_col).limit(per_class) for k in (0, 1)]
     # The choice holds two times per_class rows of two numbers, so it may be broadcast.
     rows = docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col).select(
-        id_col, text_col, "_label").toPandas().sort_values([id_col, "_label"], kind="stable")
-    return rows[text_col].fillna("").tolist(), rows["_label"].tolist()
+        id_col, text_col, "_label").collect()
+    rows.sort(key=lambda row: (row[0], row[2], row[1] or ""))
+    return [row[1] or "" for row in rows], [row[2] for row in rows]

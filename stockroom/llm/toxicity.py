@@ -97,10 +97,16 @@ def _vectors(model: dict, inputs: Inputs) -> np.ndarray:
     return out
 
 
-def forward(model: dict, vectors: np.ndarray, steps: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
-    """Log-odds of each window; with ``keep``, also what the backward pass needs."""
+def gate_inputs(model: dict, vectors: np.ndarray) -> np.ndarray:
+    """What each word adds to the gates of either direction; the last row is for steps past the end."""
+    out = np.zeros((2, len(vectors) + 1, 3 * HIDDEN), np.float32)
+    np.add(vectors @ model["gates"], model["gate_bias"], out=out[:, :-1])
+    return out
+
+
+def forward(model: dict, part: np.ndarray, steps: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
+    """Log-odds of each window from its words' :func:`gate_inputs`; with ``keep``, also what the backward pass needs."""
     n, h = len(steps), HIDDEN
-    part = np.concatenate([vectors @ model["gates"] + model["gate_bias"], np.zeros((2, 1, 3 * h), np.float32)], axis=1)
     states = np.zeros((2, WINDOW + 1, n, h), np.float32)
     saved = {"zr": np.zeros((2, WINDOW, n, 2 * h), np.float32), "new": np.zeros((2, WINDOW, n, h), np.float32),
              "old": np.zeros((2, WINDOW, n, h), np.float32)} if keep else {}
@@ -163,55 +169,86 @@ def backward(model: dict, inputs: Inputs, vectors: np.ndarray, steps: np.ndarray
     return grad
 
 
-def _pick(scores: np.ndarray, windows: Windows, labels: np.ndarray, rng) -> np.ndarray:
-    """The highest window of every text, and one more at random of texts without the label."""
-    order = np.lexsort((scores, windows.text))
-    last = np.flatnonzero(np.diff(windows.text[order], append=-1))
-    first = np.concatenate([[0], last[:-1] + 1])
-    other = order[rng.integers(first, last + 1)]
-    return np.concatenate([order[last], other[labels == 0]])
+def _odds(inputs: Inputs, table: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Per distinct word, the log-odds that a text with its most telling character n-gram is labelled."""
+    share = (table + 0.5) / (texts[:, None] + 1)
+    return np.maximum.reduceat(np.log(share[1] / share[0])[inputs.grams], inputs.first[:-1]) if len(inputs.word) else np.zeros(0)
+
+
+def _count(slices, table: np.ndarray) -> None:
+    """Add to ``table`` how many texts of each label hold each character n-gram."""
+    for texts, labels in slices:
+        inputs, windows = read(texts)
+        for i, rows in enumerate(np.split(windows.steps, np.flatnonzero(np.diff(windows.text)) + 1)):
+            words = np.unique(rows[rows >= 0])
+            if len(words):
+                table[labels[i], np.unique(np.concatenate([inputs.grams[inputs.first[w]:inputs.first[w + 1]] for w in words]))] += 1
+
+
+def _subset(inputs: Inputs, words: np.ndarray) -> Inputs:
+    length = np.diff(inputs.first)[words]
+    first = np.concatenate([[0], np.cumsum(length)])
+    return Inputs(inputs.word[words], inputs.grams[np.arange(first[-1]) + np.repeat(inputs.first[words] - first[:-1], length)], first)
+
+
+def _renumbered(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of some windows, and the windows in terms of them."""
+    distinct, number = np.unique(steps, return_inverse=True)
+    past = int(len(distinct) > 0 and distinct[0] < 0)
+    return distinct[past:], number.reshape(steps.shape) - past
 
 
-def _evidence(inputs: Inputs, windows: Windows, labels: np.ndarray) -> np.ndarray:
-    """Per window, how much more often its most telling character n-gram occurs in labelled texts than in others."""
-    table = np.zeros((2, 1 << CHAR_BITS))
-    grams = [np.zeros(0, np.int64)] * len(labels)
-    for i, rows in enumerate(np.split(windows.steps, np.flatnonzero(np.diff(windows.text)) + 1)):
-        words = np.unique(rows[rows >= 0])
-        grams[i] = np.unique(np.concatenate([inputs.grams[inputs.first[w]:inputs.first[w + 1]] for w in words] or [grams[i]]))
-        table[labels[i], grams[i]] += 1
-    share = (table + 0.5) / (np.bincount(labels, minlength=2)[:, None] + 1)
-    odds = np.log(share[1] / share[0])
-    by_word = np.append(np.maximum.reduceat(odds[inputs.grams], inputs.first[:-1]), -1)
-    return by_word[windows.steps].max(axis=1)
+def _choose(slices, table: np.ndarray, texts: np.ndarray, model: dict | None, rng) -> tuple[Inputs, np.ndarray, np.ndarray]:
+    """Windows to train on and their labels: the most telling of every text, and two others of texts without the label.
+
+    With a model, it says which window of a text without the label is the most misleading.
+    """
+    chosen, steps, target, size = [], [], [], 0
+    for part, labels in slices:
+        inputs, windows = read(part)
+        scores = np.append(_odds(inputs, table, texts), -99.0)[windows.steps].max(axis=1)
+        if model is not None:
+            scores = np.where(labels[windows.text] == 1, scores, _score_windows(model, inputs, windows))
+        order = np.lexsort((scores, windows.text))
+        last = np.flatnonzero(np.diff(windows.text[order], append=-1))
+        first = np.concatenate([[0], last[:-1] + 1])
+        others = [order[rng.integers(first, last + 1)][labels == 0] for _ in range(2)]
+        rows = np.concatenate([order[last], *others])
+        distinct, number = _renumbered(windows.steps[rows])
+        chosen.append(_subset(inputs, distinct))
+        steps.append(np.where(number >= 0, number + size, -1))
+        target.append(labels[windows.text[rows]])
+        size += len(distinct)
+    length = np.concatenate([np.diff(c.first) for c in chosen])
+    merged = Inputs(np.concatenate([c.word for c in chosen]), np.concatenate([c.grams for c in chosen]), np.concatenate([[0], np.cumsum(length)]))
+    return merged, np.concatenate(steps), np.concatenate(target)
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 128, rate: float = 0.01, hide: float = 0.6, seed: int = 1) -> dict:
-    """Fit the network; without texts of both classes it scores every text by the share of class 1."""
+    """Fit the network; without texts of both classes it scores every text by the share of class 1.
+
+    ``hide`` is the share of words that a step knows by their characters only.
+    """
     model, rng = new_model(seed), np.random.default_rng(seed)
     labels = np.array(labels, dtype=np.int64)
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return model | {"out": np.zeros_like(model["out"]), "bias": np.array([np.log(share / (1 - share))], np.float32)}
-    inputs, windows = read(pa.array(texts))
+    # Texts are read in small parts, so only the chosen windows stay in memory.
+    slices = [(pa.array(texts[i:i + 100]), labels[i:i + 100]) for i in range(0, len(texts), 100)]
+    table, count = np.zeros((2, 1 << CHAR_BITS)), np.bincount(labels, minlength=2)
+    _count(slices, table)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in model.items()}
-    scores, done = _evidence(inputs, windows, labels), 0
+    done = 0
     for epoch in range(epochs):
-        if epoch == epochs // 2:
-            scores = np.where(labels[windows.text] == 1, scores, _score_windows(model, inputs, windows))
-        chosen = _pick(scores, windows, labels, rng)
-        target = labels[windows.text[chosen]]
-        for rows in np.array_split(rng.permutation(len(chosen)), -(-len(chosen) // batch)):
-            distinct, steps = np.unique(windows.steps[chosen[rows]], return_inverse=True)
-            past = int(len(distinct) > 0 and distinct[0] < 0)
-            steps, distinct = steps.reshape(len(rows), WINDOW) - past, distinct[past:]
-            length = np.diff(inputs.first)[distinct]
-            at = np.arange(length.sum()) + np.repeat(inputs.first[distinct] - (np.cumsum(length) - length), length)
-            own = Inputs(inputs.word[distinct], inputs.grams[at], np.concatenate([[0], np.cumsum(length)]))
+        if epoch in (0, epochs // 2):
+            inputs, windows, target = _choose(slices, table, count, model if epoch else None, rng)
+        for rows in np.array_split(rng.permutation(len(windows)), -(-len(windows) // batch)):
+            distinct, steps = _renumbered(windows[rows])
+            own = _subset(inputs, distinct)
             vectors = _vectors(model, own)
-            hidden = rng.random((len(vectors), 1)) < hide  # some words are known by their characters only
-            vectors[:, :WORD_DIM] = np.where(hidden, 0, vectors[:, :WORD_DIM])
-            odds, saved = forward(model, vectors, steps, keep=True)
+            vectors[:, :WORD_DIM] *= rng.random((len(vectors), 1)) >= hide
+            odds, saved = forward(model, gate_inputs(model, vectors), steps, keep=True)
             grad = backward(model, own, vectors, steps, saved, ((_sigmoid(odds) - target[rows]) / len(rows)).astype(np.float32))
             done += 1
             for k, g in grad.items():
@@ -223,8 +260,8 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 12
 
 
 def _score_windows(model: dict, inputs: Inputs, windows: Windows, size: int = 4096) -> np.ndarray:
-    vectors = _vectors(model, inputs)
-    return np.concatenate([forward(model, vectors, windows.steps[i:i + size])[0] for i in range(0, len(windows.steps), size)])
+    part = gate_inputs(model, _vectors(model, inputs))
+    return np.concatenate([forward(model, part, windows.steps[i:i + size])[0] for i in range(0, len(windows.steps), size)])
 
 
 def score(model: dict, texts) -> np.ndarray:
