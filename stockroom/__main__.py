@@ -47,7 +47,10 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    # Load jobs report their constraint checks and write nothing if one fails.
+    violations = [c for c in result.columns if c.endswith("_violations")]
+    failed = violations and result.where(" + ".join(violations) + " > 0").count()
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

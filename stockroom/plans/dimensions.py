@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockroom.operators.keys import asc_nulls_first, materialize, surrogate_key
 from stockroom.plans.star import winners
 from stockroom.schemas import STAR_CUSTOMER, STAR_PRODUCT, Dimension
-from stockroom.sources.sinks import overwrite_table
+from stockroom.sources.sinks import replace_tables
 
 
 def _merge(prior: DataFrame, feed: DataFrame, dim: Dimension, extra: dict) -> DataFrame:
@@ -43,9 +43,9 @@ def merge_product_dimension(prior_products: DataFrame, feed: DataFrame) -> DataF
 def replace_dimension(merged: DataFrame, path: str) -> int:
     """Store the merged dimension at ``path``, which may be where the prior table was read from.
 
-    The merged rows are checkpointed first, so the write no longer reads the
-    files it replaces. Returns the number of rows written.
+    Readers of the folder that ``current_version`` names see the old dimension
+    until the new one is complete. Returns the number of rows written.
     """
     fixed = materialize(merged)
-    overwrite_table(fixed, path)
+    replace_tables({"dimension": fixed}, path)
     return fixed.count()

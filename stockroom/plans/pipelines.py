@@ -4,8 +4,8 @@ Each job builds all of its tables, checks their constraints with small
 aggregates, and writes only when every check passes; a failing check
 raises :class:`ConstraintViolation` carrying the counts, and nothing is
 written. Tables are replaced, never appended to, so running a job again on
-the same input leaves the same tables. A job stopped half-way through its
-writes is repaired by running it again.
+the same input leaves the same tables. The tables of a model are replaced in
+one step: a job stopped half-way leaves the complete old set.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from stockroom.schemas import (
     STAR_STORE,
     STAR_SUPPLIER,
 )
-from stockroom.sources.sinks import overwrite_table
+from stockroom.sources.sinks import overwrite_table, replace_tables
 
 STAR_SUMMARY = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -140,10 +140,6 @@ def snowflake_checks(tables: dict[str, DataFrame]) -> list[tuple]:
     return run_all([lambda n=n: check(n) for n in SNOWFLAKE_TABLES])
 
 
-def _write_all(tables: dict[str, DataFrame], target: str) -> None:
-    run_all([lambda n=n, df=df: overwrite_table(df, f"{target.rstrip('/')}/{n}") for n, df in tables.items()])
-
-
 def load_star(feed: DataFrame, target: str, fail_on_violation: bool = True, read_once: bool = True) -> DataFrame:
     """Build, check and store the seven star tables under ``target``; returns the check counts.
 
@@ -156,7 +152,7 @@ def load_star(feed: DataFrame, target: str, fail_on_violation: bool = True, read
     summary = spark.createDataFrame(star_checks(tables), STAR_SUMMARY)
     clean = all(r[2] == 0 and r[3] == 0 and r[4] == 0 for r in summary.collect())
     if clean:
-        _write_all(tables, target)
+        replace_tables(tables, target)
     elif fail_on_violation:
         raise ConstraintViolation(summary)
     return summary
@@ -169,7 +165,7 @@ def load_snowflake(feed: DataFrame, target: str, fail_on_violation: bool = True)
     summary = spark.createDataFrame(snowflake_checks(tables), SNOWFLAKE_SUMMARY)
     clean = all(r[2] == 0 and r[3] == 0 for r in summary.collect())
     if clean:
-        _write_all(tables, target)
+        replace_tables(tables, target)
     elif fail_on_violation:
         raise ConstraintViolation(summary)
     return summary
@@ -177,7 +173,7 @@ def load_snowflake(feed: DataFrame, target: str, fail_on_violation: bool = True)
 
 def store_star(feed: DataFrame, target: str, read_once: bool = True) -> None:
     """Build and store the star tables without the constraint gate (reports read them regardless)."""
-    _write_all(build_star(feed, read_once), target)
+    replace_tables(build_star(feed, read_once), target)
 
 
 def publish_reports(spark: SparkSession, star_folder: str, target: str) -> DataFrame:

@@ -27,14 +27,27 @@ def _units(name: str = "quantity"):
     return F.sum("quantity").alias(name)
 
 
+def _best(star: StarView, per: DataFrame, dimension: DataFrame, key: str, name: str, by: str, k: int) -> DataFrame:
+    """The ``k`` rows of ``per`` with the largest ``by`` (ties: smallest ``name``), with their dimension columns.
+
+    Totals are ranked first. Only ``k`` keys reach the dimension, as a filter
+    that Spark pushes down to the scan, so the dimension is built for them alone.
+    """
+    order = [F.col(by).desc_nulls_last(), F.col(name).asc_nulls_first()]
+    ranked = top_k(star.with_natural_key(per, dimension, key, name), k, order).drop(name)
+    rows = ranked.collect()
+    best = per.sparkSession.createDataFrame(rows, ranked.schema)
+    members = dimension.where(F.col(key).isin([row[key] for row in rows]))
+    return top_k(best.join(members, key), k, order)
+
+
 # Products
 
 def top10_products(star: StarView) -> DataFrame:
     """The ten products with the most units sold; ties go to the smaller product id."""
     per = star.totals("product_key").select(
         "product_key", F.col("quantity").alias("total_quantity"), F.col("revenue").alias("total_revenue"))
-    named = per.join(star.product.select("product_key", "product_id", "name", "category"), "product_key")
-    ranked = top_k(named, 10, [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_first()])
+    ranked = _best(star, per, star.product, "product_key", "product_id", "total_quantity", 10)
     return ranked.select("product_id", "name", "category", "total_quantity", "total_revenue")
 
 
@@ -59,9 +72,7 @@ def product_ratings(star: StarView) -> DataFrame:
 def top10_customers(star: StarView) -> DataFrame:
     """The ten customers with the most revenue, with name and country; ties go to the smaller customer id."""
     per = star.totals("customer_key").select("customer_key", F.col("revenue").alias("total_spent"))
-    named = per.join(star.customer.select("customer_key", "customer_id", "first_name", "last_name", "country"),
-                     "customer_key")
-    ranked = top_k(named, 10, [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_first()])
+    ranked = _best(star, per, star.customer, "customer_key", "customer_id", "total_spent", 10)
     return ranked.select("customer_id", "first_name", "last_name", "country", "total_spent")
 
 
@@ -77,8 +88,7 @@ def _avg_check(star: StarView, key: str) -> DataFrame:
 
 def avg_check_by_customer(star: StarView) -> DataFrame:
     """Revenue over the number of sale lines that carry a quantity, per customer."""
-    per = _avg_check(star, "customer_key").join(star.customer.select("customer_key", "customer_id"),
-                                                "customer_key")
+    per = star.with_natural_key(_avg_check(star, "customer_key"), star.customer, "customer_key", "customer_id")
     return per.select("customer_id", ratio(F.col("revenue"), F.col("priced")).alias("avg_check"))
 
 
@@ -149,8 +159,7 @@ def cumulative_monthly_revenue(star: StarView) -> DataFrame:
 def top5_stores(star: StarView) -> DataFrame:
     """The five stores (by name) with the most revenue, with city and country; ties by name."""
     per = star.totals("store_key").select("store_key", "revenue")
-    named = per.join(star.store.select("store_key", "name", "city", "country"), "store_key")
-    ranked = top_k(named, 5, [F.col("revenue").desc_nulls_last(), F.col("name").asc_nulls_first()])
+    ranked = _best(star, per, star.store, "store_key", "name", "revenue", 5)
     return ranked.select("name", "city", "country", "revenue")
 
 
@@ -167,7 +176,7 @@ def sales_by_city_country(star: StarView) -> DataFrame:
 
 def avg_check_by_store(star: StarView) -> DataFrame:
     """Revenue over the number of sale lines that carry a quantity, per store."""
-    per = _avg_check(star, "store_key").join(star.store.select("store_key", "name"), "store_key")
+    per = star.with_natural_key(_avg_check(star, "store_key"), star.store, "store_key", "name")
     return per.select("name", ratio(F.col("revenue"), F.col("priced")).alias("avg_check"))
 
 
@@ -175,7 +184,7 @@ def store_weekday_revenue(star: StarView) -> DataFrame:
     """Revenue and sale lines per store and weekday (Sunday = 1)."""
     per = star.sales.groupBy("store_key", "date_key").agg(_revenue(), F.count(F.lit(1)).alias("lines"))
     dated = star.with_calendar(per, ("weekday",))
-    named = dated.join(star.store.select("store_key", "name"), "store_key")
+    named = star.with_natural_key(dated, star.store, "store_key", "name")
     return named.groupBy("name", "weekday").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("lines").cast("long").alias("lines"),
@@ -266,7 +275,7 @@ def customer_rfm(star: StarView) -> DataFrame:
         F.sum("lines").cast("long").alias("lines"),
         F.sum("spent").cast("decimal(20,2)").alias("spent"),
     )
-    named = per.join(star.customer.select("customer_key", "customer_id"), "customer_key")
+    named = star.with_natural_key(per, star.customer, "customer_key", "customer_id")
     return named.select("customer_id", "last_sale_date", "sale_days", "lines", "spent")
 
 
@@ -337,7 +346,7 @@ def store_monthly_revenue(star: StarView) -> DataFrame:
     """Revenue, units and sale lines per store and calendar month."""
     per = star.sales.groupBy("store_key", "date_key").agg(_revenue(), _units(), F.count(F.lit(1)).alias("lines"))
     dated = star.with_calendar(per, ("year", "month"))
-    named = dated.join(star.store.select("store_key", "name"), "store_key")
+    named = star.with_natural_key(dated, star.store, "store_key", "name")
     return named.groupBy("name", "year", "month").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("quantity").cast("long").alias("quantity"),

@@ -1,9 +1,8 @@
 """Staging the typed feed as Parquet folders by sale year and month.
 
-Later loads read the staged set in parallel and can prune by month. Each
-write task writes the months it holds; no shuffle is needed, because feed
-rows arrive in rough date order and Spark sorts each task's rows by the
-partition columns before writing. On a rerun only the months present in
+Later loads read the staged set in parallel and can prune by month. Rows
+are dealt out by month before writing, so a month gets few files however the
+feed is ordered; adaptive execution splits large months over several tasks. On a rerun only the months present in
 the input are replaced (dynamic partition overwrite).
 """
 
@@ -24,8 +23,9 @@ def with_partitions(feed: DataFrame) -> DataFrame:
 
 def stage_feed(feed: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write the feed under ``path``/sale_year=Y/sale_month=M; NULL dates go to one NULL partition."""
+    months = with_partitions(feed).hint("rebalance", *(F.col(c) for c in PARTITION_COLUMNS))
     (
-        with_partitions(feed).write.mode("overwrite")
+        months.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*PARTITION_COLUMNS)

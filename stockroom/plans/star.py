@@ -33,6 +33,7 @@ from stockroom.schemas import (
     STAR_SUPPLIER,
     Dimension,
 )
+from stockroom.sources.sinks import current_version
 
 # Feed columns that every fact row must carry; rows missing one are left out.
 FACT_KEYS = ("sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "store_name",
@@ -248,6 +249,15 @@ class StarView:
         self._kept.clear()
         self._totals.clear()
 
+    def with_natural_key(self, df: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the natural key ``name`` of the dimension member that ``key`` points at.
+
+        In a view over the feed it is the join key itself, so nothing is joined.
+        """
+        if self.dated:
+            return df.withColumn(name, F.col(key))
+        return df.join(dimension.select(key, name), key)
+
     def with_calendar(self, df: DataFrame, parts: tuple[str, ...]) -> DataFrame:
         """Add calendar columns (year, month, weekday, sale_date, ...) for ``date_key``."""
         if self.dated:
@@ -313,5 +323,6 @@ def stored_star(tables: dict[str, DataFrame]) -> StarView:
 
 def read_star(spark: SparkSession, folder: str) -> StarView:
     """A star view over star tables stored as Parquet under ``folder``."""
-    tables = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in STAR_TABLES}
+    current = current_version(spark, folder)
+    tables = {name: spark.read.parquet(f"{current}/{name}") for name in STAR_TABLES}
     return stored_star(tables)

@@ -23,6 +23,8 @@ from stockroom.plans import snowflake as N
 from stockroom.plans import staging as G
 from stockroom.plans import star as S
 from stockroom.plans.star import natural_star
+from stockroom.schemas import FEED_NAMES
+from stockroom.sources.sinks import current_version
 from stockroom.sources.tables import read_feed, read_records, read_table
 from stockroom.streaming import feed_ingest as SI
 from stockroom.streaming import store_daily as SD
@@ -263,12 +265,12 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def append_ingested_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed table with the rows parsed from delivered files appended by column name.
 
-    The input folder is read-only, so the job keeps its own copy of the feed
-    table (refreshed from the input on each run) and appends to that.
+    Only the new rows are written, in a folder of their own; the input table is
+    left as it is and read together with them.
     """
-    path = f"{output_root(spark, folder)}/feed_table"
-    read_feed(spark, folder).write.mode("overwrite").parquet(path)
-    return I.append_to_feed_table(path, read_records(spark, folder))
+    path = f"{output_root(spark, folder)}/appended_feed"
+    I.csv_feed_ingest(read_records(spark, folder)).select(*FEED_NAMES).write.mode("overwrite").parquet(path)
+    return read_feed(spark, folder).unionByName(spark.read.parquet(path))
 
 
 # Load jobs; their tables go under output_root(spark, folder)
@@ -300,7 +302,7 @@ def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merged = D.merge_customer_dimension(read_table(spark, folder, "prior_customers"), read_feed(spark, folder))
     path = f"{output_root(spark, folder)}/customer_dimension"
     D.replace_dimension(merged, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{current_version(spark, path)}/dimension")
 
 
 def product_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +310,7 @@ def product_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merged = D.merge_product_dimension(read_table(spark, folder, "prior_products"), read_feed(spark, folder))
     path = f"{output_root(spark, folder)}/product_dimension"
     D.replace_dimension(merged, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{current_version(spark, path)}/dimension")
 
 
 def stage_feed_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +320,11 @@ def stage_feed_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams over the landing table; state and checkpoints live under output_root
 
-LANDING_PATTERN = "feed_records.parquet"
+def _landed(spark: SparkSession, folder: str) -> str:
+    """The landing folder of the streams, after adding the files delivered since the last run."""
+    landing = f"{output_root(spark, folder)}/landing"
+    SI.land_deliveries(read_records(spark, folder), landing)
+    return landing
 
 
 def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
@@ -329,7 +335,7 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream delivered records into the typed feed, first deliveries only; returns the loaded rows."""
     root = _stream_root(spark, folder, "feed_stream_ingest")
     sink = SI.DeliverySink(f"{root}/tables")
-    query = SI.start_ingest(SI.read_landing(spark, folder, LANDING_PATTERN), sink, f"{root}/checkpoint")
+    query = SI.start_ingest(SI.read_landing(spark, _landed(spark, folder)), sink, f"{root}/checkpoint")
     try:
         query.processAllAvailable()
     finally:
@@ -341,7 +347,7 @@ def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed files one at a time, each file once, resuming from the checkpoint after a stop."""
     root = _stream_root(spark, folder, "incremental_file_load")
     sink = SI.DeliverySink(f"{root}/tables")
-    records = SI.read_landing(spark, folder, LANDING_PATTERN, files_per_batch=1)
+    records = SI.read_landing(spark, _landed(spark, folder), files_per_batch=1)
     SI.start_ingest(records, sink, f"{root}/checkpoint", available_now=True).awaitTermination()
     return sink.feed(spark)
 
@@ -350,7 +356,7 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, units and records kept up to date as delivered files stream in."""
     root = _stream_root(spark, folder, "streaming_monthly_revenue")
     sink = SI.DeliverySink(f"{root}/tables", {"monthly": SI.monthly_totals})
-    query = SI.start_ingest(SI.read_landing(spark, folder, LANDING_PATTERN), sink, f"{root}/checkpoint")
+    query = SI.start_ingest(SI.read_landing(spark, _landed(spark, folder)), sink, f"{root}/checkpoint")
     try:
         query.processAllAvailable()
     finally:
@@ -361,7 +367,7 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_store_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Per-store daily revenue, each day emitted once a 14-day lateness watermark passes it."""
     root = _stream_root(spark, folder, "store_daily_revenue")
-    records = SI.read_landing(spark, folder, LANDING_PATTERN)
+    records = SI.read_landing(spark, _landed(spark, folder))
     SD.start_store_daily(records, f"{root}/daily", f"{root}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{root}/daily")
 

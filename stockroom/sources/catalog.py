@@ -11,6 +11,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from stockroom.sources.sinks import current_version
+
 
 def register_views(spark: SparkSession, folder: str, names: Iterable[str], prefix: str = "") -> list[str]:
     """Create or replace a temporary view ``prefix + name`` for each table folder ``folder/name``."""
@@ -26,7 +28,7 @@ def register_star(spark: SparkSession, folder: str, prefix: str = "") -> list[st
     """Views over the seven star tables stored under ``folder``."""
     from stockroom.plans.star import STAR_TABLES
 
-    return register_views(spark, folder, STAR_TABLES, prefix)
+    return register_views(spark, current_version(spark, folder), STAR_TABLES, prefix)
 
 
 def register_reports(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:

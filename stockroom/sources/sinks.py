@@ -1,10 +1,47 @@
-"""Writers: replace a table, append by column name, and write date-partitioned folders."""
+"""Writers: replace tables, one or a set in one step, and append by column name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators.concurrent import run_all
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def replace_tables(tables: dict[str, DataFrame], target: str) -> None:
+    """Store a set of tables so that readers see either all old or all new ones.
+
+    Every table goes to a folder of this version. One small file that names the
+    version is added last, and :func:`current_version` follows it. Earlier
+    versions stay, for readers that still use them.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    root, version = target.rstrip("/"), uuid.uuid4().hex
+    run_all([lambda n=n, df=df: df.write.parquet(f"{root}/versions/{version}/{n}") for n, df in tables.items()])
+    known = read_if_exists(spark, f"{root}/current")
+    number = (known.agg(F.max("number")).first()[0] if known else 0) + 1
+    spark.createDataFrame([(number, version)], "number long, version string").coalesce(1).write.mode("append").parquet(f"{root}/current")
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The folder of the newest complete set of tables that :func:`replace_tables` stored under ``target``."""
+    root = target.rstrip("/")
+    version = spark.read.parquet(f"{root}/current").agg(F.max_by("version", "number")).first()[0]
+    return f"{root}/versions/{version}"
+
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Replace the table at ``path`` with ``df``.
@@ -36,10 +73,8 @@ def append_table(df: DataFrame, path: str, columns: list[str] | None = None) ->
     """
     spark = df.sparkSession
     if columns is None:
-        try:
-            columns = spark.read.parquet(path).columns
-        except Exception:
-            columns = df.columns
+        known = read_if_exists(spark, path)
+        columns = df.columns if known is None else known.columns
     df.select([F.col(c) for c in columns]).write.mode("append").parquet(path)
 
 

@@ -31,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockroom.operators.joins import lookup_join
 from stockroom.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS
 from stockroom.schemas import RECORDS_SCHEMA
-from stockroom.sources.csv_records import parse_records
+from stockroom.sources.csv_records import first_deliveries, parse_records
+from stockroom.sources.sinks import read_if_exists
 
 BatchAggregate = Callable[[DataFrame], DataFrame]
 
@@ -42,15 +43,26 @@ def read_landing(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     reader = spark.readStream.schema(RECORDS_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*RECORDS_SCHEMA.names)
+
+
+def land_deliveries(records: DataFrame, landing: str) -> None:
+    """Add the first delivery of every file that ``landing`` lacks, each as a Parquet file of its own.
+
+    A stream never reads a file twice, so deliveries added to one growing table
+    would pass it by. Repeated deliveries of a file are left out.
+    """
+    new = first_deliveries(records)
+    known = read_if_exists(records.sparkSession, landing)
+    if known is not None:
+        new = new.join(known.select("file_name").distinct(), "file_name", "left_anti")
+    named = new.select(*RECORDS_SCHEMA.names, F.sha2("file_name", 256).alias("delivery"))
+    named.repartition("delivery").write.mode("append").partitionBy("delivery").parquet(landing)
 
 
 def _read_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.where(F.col("batch_id") < before)
+    df = read_if_exists(spark, path)
+    return None if df is None else df.where(F.col("batch_id") < before)
 
 
 class DeliverySink:

@@ -23,7 +23,8 @@ def store_daily_revenue(records: DataFrame, lateness_days: int = 14) -> DataFram
     good = parse_records(records.where(F.col("record_no") > 0)).where(F.col("_reason").isNull())
     events = good.where(F.col("store_name").isNotNull() & F.col("sale_date").isNotNull()).select(
         "file_name", "record_no", "store_name", "sale_total_price", "sale_quantity",
-        F.timestamp_seconds(F.unix_date("sale_date").cast("long") * 86400).alias("event_time"),
+        # A sale dated after its arrival is a typing mistake; it must not close the days before it.
+        F.least(F.timestamp_seconds(F.unix_date("sale_date").cast("long") * 86400), "arrived_at").alias("event_time"),
     )
     watermarked = events.withWatermark("event_time", f"{lateness_days} days")
     unique = watermarked.dropDuplicatesWithinWatermark(["file_name", "record_no"])

@@ -124,7 +124,7 @@ def test_identity_clusters_settle_on_a_long_chain(spark):
     rows = [(i, f"m{i}@x.test") for i in range(n)] + [(i + 1, f"m{i}@x.test") for i in range(n - 1)]
     rows = sorted(rows, key=lambda r: (r[0] * 7919) % 1009)
     feed = spark.createDataFrame(rows, "sale_customer_id bigint, customer_email string")
-    got = analytics.customer_identity_clusters(feed, max_rounds=40).collect()
+    got = analytics.customer_identity_clusters(feed).collect()
     assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(0, n)}
 
 

@@ -217,3 +217,15 @@ def test_file_audit_matches_python(spark, data_root, which):
         same = all(by_time[t] == content for t in times)
         expected.append((name, len(times), times[0], times[-1], records, bad_here, same))
     assert_same_rows(runs.file_load_audit(spark, folder).collect(), expected)
+
+
+def test_open_and_bare_quotes(spark):
+    arrived = dt.datetime(2024, 1, 1)
+    whole = _record()
+    broken = {1: _record(store_name='"open'), 2: _record(supplier_country='"open'), 3: whole + ",more", 4: whole.rsplit(",", 1)[0]}
+    fine = {5: _record(store_name='5" wide', store_city='6" long'), 6: _record(supplier_country='""'), 7: whole}
+    rows = [("f.csv", n, arrived, text) for n, text in (broken | fine).items()]
+    records = spark.createDataFrame(rows, "file_name string, record_no long, arrived_at timestamp, record string")
+    assert {r.record_no: r.reason for r in ingest.csv_feed_quarantine(records).collect()} == dict.fromkeys(broken, "field_count")
+    good = {r.record_no: r for r in ingest.csv_feed_ingest(records).collect()}
+    assert set(good) == set(fine) and good[5].store_name == '5" wide' and good[5].store_city == '6" long'

@@ -11,6 +11,7 @@ from stockroom import runs
 from stockroom.plans import dimensions, pipelines, reports, staging
 from stockroom.plans.dimensions_sql import DIMENSIONS_SQL
 from stockroom.plans.star import FACT_KEYS, natural_star, read_star
+from stockroom.sources.sinks import current_version, replace_tables
 from stockroom.sources.tables import read_feed, read_table
 
 from .compare import assert_same_rows, check_against_sql
@@ -38,10 +39,10 @@ def test_load_star_writes_and_rerun_is_identical(spark, small, scratch):
     feed = _clean_feed(spark, small)
     first = pipelines.load_star(feed, target).collect()
     assert all(r["null_violations"] == r["unique_violations"] == r["orphan_violations"] == 0 for r in first)
-    before = {t: spark.read.parquet(f"{target}/{t}").collect() for t in ("star_customer", "star_sales")}
+    before = {t: spark.read.parquet(f"{current_version(spark, target)}/{t}").collect() for t in ("star_customer", "star_sales")}
     pipelines.load_star(feed, target)
     for t, rows in before.items():
-        assert_same_rows(spark.read.parquet(f"{target}/{t}").collect(), rows)
+        assert_same_rows(spark.read.parquet(f"{current_version(spark, target)}/{t}").collect(), rows)
     assert {r["table_name"]: r["row_count"] for r in first}["star_sales"] == feed.count()
 
 
@@ -51,7 +52,7 @@ def test_load_snowflake_writes_clean_feed(spark, small, scratch):
     summary = pipelines.load_snowflake(feed, target).collect()
     assert all(r["null_violations"] == 0 and r["orphan_violations"] == 0 for r in summary)
     rows = {r["table_name"]: r["row_count"] for r in summary}
-    assert spark.read.parquet(f"{target}/snowflake_sales").count() == rows["snowflake_sales"]
+    assert spark.read.parquet(f"{current_version(spark, target)}/snowflake_sales").count() == rows["snowflake_sales"]
 
 
 def test_reports_from_stored_star_equal_reports_from_feed(spark, small, scratch):
@@ -83,7 +84,9 @@ def test_dimension_merge_is_idempotent(spark, small):
 def test_staged_feed_reads_back_as_feed(spark, small, scratch):
     path = os.path.join(scratch, "staged")
     feed = read_feed(spark, small)
-    counts = staging.stage_feed_parquet(feed, path).collect()
+    counts = staging.stage_feed_parquet(feed.orderBy(F.hash("id", "sale_date")), path).collect()
+    files = staging.read_staged(spark, path).inputFiles()
+    assert len(files) <= 2 * len(counts)
     assert sum(r["row_count"] for r in counts) == feed.count()
     assert any(r["sale_year"] is None for r in counts)
     assert_same_rows(staging.read_staged(spark, path).collect(), feed.collect())
@@ -107,3 +110,15 @@ def test_stored_tables_are_queryable_with_sql(spark, small, scratch):
                     "GROUP BY p.product_id ORDER BY sum(s.quantity) DESC, p.product_id LIMIT 1").first()[0]
     assert spark.sql("SELECT product_id FROM r_top10_products ORDER BY total_quantity DESC, product_id "
                      "LIMIT 1").first()[0] == top
+
+
+def test_a_stopped_replacement_leaves_the_old_tables(spark, scratch):
+    target = os.path.join(scratch, "replaced")
+    old, new = spark.range(3), spark.range(5)
+    replace_tables({"a": old, "b": old}, target)
+    broken = new.selectExpr("id", "raise_error('stopped for the test') AS x")
+    with pytest.raises(Exception):
+        replace_tables({"a": new, "b": broken}, target)
+    assert [spark.read.parquet(f"{current_version(spark, target)}/{t}").count() for t in "ab"] == [3, 3]
+    replace_tables({"a": new, "b": new}, target)
+    assert [spark.read.parquet(f"{current_version(spark, target)}/{t}").count() for t in "ab"] == [5, 5]

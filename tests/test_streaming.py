@@ -93,8 +93,6 @@ def test_watermark_drops_late_days_and_counts_each_record_once(spark, medium, la
 def test_records_for_closed_days_are_dropped(spark, scratch):
     import datetime as dt
 
-    from stockroom.schemas import RECORDS_SCHEMA
-
     from .test_ingest import HEADER, _record
 
     folder = tempfile.mkdtemp(prefix="landing-", dir=scratch)
@@ -106,7 +104,8 @@ def test_records_for_closed_days_are_dropped(spark, scratch):
             (name, n + 1, at, _record(sale_date=d, store_name="S", sale_total_price="1.00"))
             for n, d in enumerate(sale_dates)]
         path = os.path.join(folder, f"delivery-{i:04d}.parquet")
-        spark.createDataFrame(rows, RECORDS_SCHEMA).toPandas().to_parquet(path, index=False)
+        schema = pa.schema([("file_name", pa.string()), ("record_no", pa.int64()), ("arrived_at", pa.timestamp("us", "UTC")), ("record", pa.string())])
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
         os.utime(path, (1_000_000 + i * 60, 1_000_000 + i * 60))
 
     deliver(0, "a.csv", ["2021-01-05", "2021-01-06"])
@@ -121,3 +120,22 @@ def test_records_for_closed_days_are_dropped(spark, scratch):
     days = {r["sale_day"].isoformat(): r["records"] for r in out}
     assert days == {"2021-01-05": 2, "2021-01-06": 1}
     assert len(out) == 2
+
+
+def test_registered_streams_see_new_deliveries(spark, medium, scratch):
+    """Each job runs, a file is delivered, and the second run equals the batch result."""
+    from stockroom import runs
+
+    folder = tempfile.mkdtemp(prefix="growing-", dir=scratch)
+    table = pq.read_table(os.path.join(medium, "feed_records.parquet"))
+    names = table.column("file_name").to_pylist()
+    first = pa.array([n != max(names) for n in names])
+    path = os.path.join(folder, "feed_records.parquet")
+    for part in (table.filter(first), table):
+        pq.write_table(part, path)
+        spark.catalog.refreshByPath(path)
+        expected = ingest.csv_feed_ingest(read_records(spark, folder))
+        for job in (runs.feed_stream_ingest, runs.incremental_file_load):
+            assert_same_rows(job(spark, folder).collect(), expected.collect())
+        total = expected.where(F.col("sale_date").isNotNull()).agg(F.sum("sale_total_price")).first()[0]
+        assert runs.streaming_monthly_revenue(spark, folder).agg(F.sum("revenue")).first()[0] == total
