@@ -56,7 +56,9 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, small, name):
     text = plan_text(getattr(runs, name)(spark, small))
     schemas = re.findall(r"ReadSchema: struct<(.*)>", text)
     assert schemas and all(s.count(":") < 20 for s in schemas)
-    assert "PushedFilters: [IsNotNull" in text
+    # The best products are known before the dimension is built, so their ids are the filter.
+    pushed = r"PushedFilters: \[.*In\(sale_product_id, " if name == "top10_products" else r"PushedFilters: \[IsNotNull"
+    assert re.search(pushed, text)
 
 
 @pytest.mark.parametrize("name", ["customer_attribute_history", "top_products_per_category"])
@@ -77,3 +79,7 @@ def test_csv_parser_runs_once_per_record(spark, small, name):
     from stockroom.sources.tables import read_records
 
     assert plan_text(getattr(ingest, name)(read_records(spark, small))).count("from_csv(") == 1
+
+
+def test_check_per_customer_scans_the_feed_once(spark, small):
+    assert plan_text(runs.avg_check_by_customer(spark, small)).count("ReadSchema") == 1
