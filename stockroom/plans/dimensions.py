@@ -9,10 +9,11 @@ nothing, so a rerun changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.keys import asc_nulls_first, materialize, surrogate_key
+from stockroom.plans.feed_quality import customer_attribute_history
 from stockroom.plans.star import winners
 from stockroom.schemas import STAR_CUSTOMER, STAR_PRODUCT, Dimension
 from stockroom.sources.sinks import replace_tables
@@ -40,6 +41,48 @@ def merge_product_dimension(prior_products: DataFrame, feed: DataFrame) -> DataF
     return _merge(prior_products, feed, STAR_PRODUCT, {"supplier_id": F.lit(None).cast("long")})
 
 
+def customer_history(prior_customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per version of a customer's email and country, with the dates it holds for.
+
+    An existing row is its customer's first version and keeps its surrogate key;
+    the feed's versions follow, each with a fresh key, except a first one that
+    repeats the existing row. Other attributes stay as known, or come from the
+    earliest sale for new customers. If existing rows share a customer id, the
+    one with the largest key is continued and the others are closed.
+    """
+    columns = prior_customers.columns
+    ranked = prior_customers.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("customer_id").orderBy(F.col("customer_sk").desc())))
+    goes_on = F.col("customer_id").isNotNull() & (F.col("_rank") == 1)
+    known = ranked.where(goes_on).select("customer_id", F.struct(*columns).alias("_known"))
+
+    seen = winners(feed, STAR_CUSTOMER).where(F.col("customer_id").isNotNull())
+    versions = customer_attribute_history(feed).select(
+        "customer_id", "version", F.struct("email", "country", "valid_from").alias("_version"))
+    every = seen.join(versions, "customer_id", "left").join(known, "customer_id", "left")
+    repeats = F.col("version").isNull() | (
+        (F.col("version") == 1) & F.col("_version.email").eqNullSafe(F.col("_known.email"))
+        & F.col("_version.country").eqNullSafe(F.col("_known.country")))
+    fresh = every.where(F.col("_known").isNull() | ~repeats)
+    attributes = [c for c in columns if c not in ("customer_sk", "customer_id", "email", "country")]
+    fresh = fresh.select(
+        "customer_id", F.coalesce("version", F.lit(1)).alias("version"),
+        *[F.when(F.col("_known").isNotNull(), F.col(f"_known.{c}")).otherwise(F.col(c)).alias(c) for c in attributes],
+        *[F.when(F.col("_version").isNotNull(), F.col(f"_version.{c}")).otherwise(F.col(c)).alias(c) for c in ("email", "country")],
+        F.col("_version.valid_from").alias("valid_from"))
+    top = prior_customers.agg(F.max("customer_sk")).first()[0] or 0
+    keyed = surrogate_key(fresh, "customer_sk", asc_nulls_first(["customer_id", "version"]), offset=int(top))
+
+    undated = F.lit(None).cast("date").alias("valid_from")
+    chain = keyed.unionByName(ranked.where(goes_on).select(*columns, F.lit(0).alias("version"), undated))
+    following = Window.partitionBy("customer_id").orderBy("version")
+    dated = chain.select(*columns, "valid_from", F.lead("valid_from").over(following).alias("valid_to"),
+                         F.lead("version").over(following).isNull().alias("is_current"))
+    others = ranked.where(~goes_on).select(
+        *columns, undated, F.lit(None).cast("date").alias("valid_to"), F.col("customer_id").isNull().alias("is_current"))
+    return dated.unionByName(others)
+
+
 def replace_dimension(merged: DataFrame, path: str) -> int:
     """Store the merged dimension at ``path``, which may be where the prior table was read from.
 

@@ -7,9 +7,10 @@ their reason instead of failing the load, unless a strict load is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.columns import ratio
 from stockroom.schemas import FEED_NAMES
 from stockroom.sources.csv_records import data_records, first_deliveries, parse_records
 from stockroom.sources.sinks import append_table
@@ -79,6 +80,24 @@ def late_record_report(records: DataFrame, max_days: int = 30) -> DataFrame:
     return per.select("file_name", "arrived_at", "good_records", "late_records", "max_lateness_days")
 
 
+def monthly_revenue_completeness(records: DataFrame) -> DataFrame:
+    """Per sale month and month of arrival (UTC): good records, their revenue, and the running total with its share.
+
+    Shows how much of a month's revenue was known when. Records without a sale
+    date belong to no month. The window runs on the monthly sums, not on records.
+    """
+    good = parsed_first_deliveries(records).where(F.col("_reason").isNull() & F.col("sale_date").isNotNull())
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("arrived_at")) / 86400).cast("int"))
+    months = good.groupBy(
+        F.trunc("sale_date", "month").alias("sale_month"), F.trunc(arrival_day, "month").alias("arrival_month"),
+    ).agg(F.count(F.lit(1)).alias("records"), F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"))
+    month = Window.partitionBy("sale_month")
+    to_date = F.sum("revenue").over(month.orderBy("arrival_month")).cast("decimal(20,2)")
+    total = F.sum("revenue").over(month)
+    return months.select("sale_month", "arrival_month", "records", "revenue",
+                         to_date.alias("revenue_to_date"), ratio(to_date, total).alias("share_to_date"))
+
+
 def file_load_audit(records: DataFrame) -> DataFrame:
     """Per file: deliveries, first and last arrival, records, bad records, and whether repeats match.
 

@@ -257,6 +257,11 @@ def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
     return I.late_record_report(read_records(spark, folder))
 
 
+def monthly_revenue_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How each sale month's revenue grew with the months in which its records arrived."""
+    return I.monthly_revenue_completeness(read_records(spark, folder))
+
+
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: deliveries, arrivals, records, bad records and whether repeats match."""
     return I.file_load_audit(read_records(spark, folder))
@@ -305,6 +310,14 @@ def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{current_version(spark, path)}/dimension")
 
 
+def customer_history_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's email and country with its dates, stored in one step."""
+    history = D.customer_history(read_table(spark, folder, "prior_customers"), read_feed(spark, folder))
+    path = f"{output_root(spark, folder)}/customer_history"
+    D.replace_dimension(history, path)
+    return spark.read.parquet(f"{current_version(spark, path)}/dimension")
+
+
 def product_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The existing product dimension with the feed's new products added, stored in one step."""
     merged = D.merge_product_dimension(read_table(spark, folder, "prior_products"), read_feed(spark, folder))

@@ -200,6 +200,30 @@ def test_late_records_match_python(spark, data_root, which):
     assert_same_rows(runs.late_record_report(spark, folder).collect(), expected)
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_revenue_completeness_matches_python(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    rows = pq.read_table(os.path.join(folder, "feed_records.parquet")).to_pylist()
+    first = {}
+    for r in rows:
+        first[r["file_name"]] = min(first.get(r["file_name"], r["arrived_at"]), r["arrived_at"])
+    names = ["file_name", "record_no", *(n for n, _ in FEED_COLUMNS)]
+    months = {}
+    for g in (dict(zip(names, g)) for g in python_parse(rows)[0]):
+        if g["sale_date"] is not None:
+            arrived = first[g["file_name"]].astimezone(dt.timezone.utc).date().replace(day=1)
+            months.setdefault(g["sale_date"].replace(day=1), {}).setdefault(arrived, []).append(g["sale_total_price"])
+    total = lambda prices: sum(p for p in prices if p is not None) if any(p is not None for p in prices) else None
+    expected = []
+    for sale_month, arrivals in months.items():
+        everything = total([p for prices in arrivals.values() for p in prices])
+        for month, prices in arrivals.items():
+            known = total([p for m, ps in arrivals.items() if m <= month for p in ps])
+            share = None if known is None or not everything else float(known) / float(everything)
+            expected.append((sale_month, month, len(prices), total(prices), known, share))
+    assert_same_rows(runs.monthly_revenue_completeness(spark, folder).collect(), expected)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_file_audit_matches_python(spark, data_root, which):
     folder = os.path.join(data_root, which)

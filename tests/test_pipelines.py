@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -122,3 +123,40 @@ def test_a_stopped_replacement_leaves_the_old_tables(spark, scratch):
     assert [spark.read.parquet(f"{current_version(spark, target)}/{t}").count() for t in "ab"] == [3, 3]
     replace_tables({"a": new, "b": new}, target)
     assert [spark.read.parquet(f"{current_version(spark, target)}/{t}").count() for t in "ab"] == [5, 5]
+
+
+def test_customer_history_continues_known_customers(spark):
+    """Made-up customers: one who moved, one unchanged, one known twice, one without an id, two new ones."""
+    day = dt.date
+    prior = spark.createDataFrame([
+        (1, 10, "Ann", "A", 30, "a@old", "FR", "1"), (2, 20, "Bob", "B", 40, "b@x", None, "2"),
+        (3, 30, "Cy", "C", 50, "c@1", "DE", "3"), (5, 30, "Cy", "C", 50, "c@2", "DE", "3"), (4, None, "No", "Id", 1, "n", "IT", "4"),
+    ], "customer_sk long, customer_id long, first_name string, last_name string, age int, email string, country string, postal_code string")
+    sales = [(10, day(2021, 1, 1), "Anna", "a@old", "FR"), (10, day(2021, 3, 1), "Anna", "a@new", "FR"),
+             (10, day(2021, 3, 1), "Anna", "a@new", "GB"), (20, day(2021, 1, 5), "Rob", "b@x", None), (30, None, "Cy", "c@9", "DE"),
+             (40, day(2021, 2, 1), "Di", "d@1", "US"), (40, day(2021, 4, 1), "Dee", "d@2", "US"), (50, None, "Ed", "e@1", "PL"),
+             (None, day(2021, 1, 1), "Nobody", "x", "X")]
+    feed = spark.createDataFrame(
+        [(i, d, n, "L", 9, e, c, "0") for i, d, n, e, c in sales],
+        "sale_customer_id long, sale_date date, customer_first_name string, customer_last_name string, customer_age int, "
+        "customer_email string, customer_country string, customer_postal_code string")
+    got = dimensions.customer_history(prior, feed).select(
+        "customer_sk", "customer_id", "first_name", "email", "country", "valid_from", "valid_to", "is_current").orderBy("customer_sk").collect()
+    assert [tuple(r) for r in got] == [
+        (1, 10, "Ann", "a@old", "FR", None, day(2021, 3, 1), False),
+        (2, 20, "Bob", "b@x", None, None, None, True),
+        (3, 30, "Cy", "c@1", "DE", None, None, False),
+        (4, None, "No", "n", "IT", None, None, True),
+        (5, 30, "Cy", "c@2", "DE", None, None, True),
+        (6, 10, "Ann", "a@new", "FR", day(2021, 3, 1), day(2021, 3, 1), False),
+        (7, 10, "Ann", "a@new", "GB", day(2021, 3, 1), None, True),
+        (8, 40, "Di", "d@1", "US", day(2021, 2, 1), day(2021, 4, 1), False),
+        (9, 40, "Di", "d@2", "US", day(2021, 4, 1), None, True),
+        (10, 50, "Ed", "e@1", "PL", None, None, True),
+    ]
+
+
+def test_customer_history_is_the_same_after_a_second_run(spark, small):
+    once = runs.customer_history_dimension(spark, small).collect()
+    assert_same_rows(runs.customer_history_dimension(spark, small).collect(), once)
+    assert len({r["customer_sk"] for r in once}) == len(once)
