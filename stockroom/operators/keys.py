@@ -23,8 +23,8 @@ _RECORD_BITS = 33
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster's ``spark.checkpoint.dir``.
 
-    When the setting is absent, a ``_checkpoints`` folder under the session's
-    warehouse folder is used.
+    When the setting is absent, a local session uses a ``_checkpoints`` folder
+    under its warehouse folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,7 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # The warehouse folder is where tables live, so it is shared storage too.
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.columns import strip_lower
 from stockroom.operators.checks import duplicate_keys
 from stockroom.operators.joins import lookup_join
+from stockroom.operators.keys import materialize
 from stockroom.schemas import (
     FEED_NAMES,
     STAR_CUSTOMER,
@@ -77,7 +78,7 @@ def feed_duplicate_rows(feed: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(*[F.col(c) for c in FEED_NAMES]).alias("_h")
     repeated = feed.select(row_hash).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > 1).select("_h")
-    candidates = lookup_join(feed.select("*", row_hash), repeated, "_h", "left_semi").drop("_h")
+    candidates = lookup_join(feed.select("*", row_hash), materialize(repeated), "_h", "left_semi").drop("_h")
     return candidates.groupBy(*FEED_NAMES).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 

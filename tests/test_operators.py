@@ -111,6 +111,10 @@ def test_lookup_join_broadcasts_only_within_limits(spark):
         spark.conf.unset("stockroom.broadcast.maxRows")
         spark.conf.set("stockroom.broadcast.maxBytes", "100")
         assert "BroadcastHashJoin" not in plan(lookup_join(fact, lookup, "k"))
+        spark.conf.set("stockroom.broadcast.maxBytes", "5000")
+        assert "BroadcastHashJoin" in plan(lookup_join(fact, lookup, "k"))
+        long_texts = lookup.withColumn("v", F.array(F.repeat("v", F.lit(1000))))
+        assert "BroadcastHashJoin" not in plan(lookup_join(fact, long_texts, "k"))
     finally:
         spark.conf.unset("stockroom.broadcast.maxBytes")
         spark.conf.unset("stockroom.broadcast.maxRows")
