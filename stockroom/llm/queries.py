@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,14 @@ from stockroom.llm.decontaminate import find_contamination, is_contaminated
 from stockroom.llm.labelled import held_out, training_texts
 from stockroom.llm.link_filter import judge_pages
 from stockroom.llm.near_duplicates import near_duplicates
+from stockroom.llm.nearest import top_inner_products
 from stockroom.llm.quality_rules import apply_rules
 from stockroom.llm.repeats import remove_repeated_passages
 from stockroom.llm.secrets import find_secrets
+from stockroom.llm.token_alignment import align_documents, score_links
+from stockroom.llm.vector_codes import compress_vectors
+from stockroom.operators.joins import lookup_join
+from stockroom.operators.keys import materialize
 
 # Documents with at least this score are toxic.
 TOXIC = 0.7
@@ -97,3 +103,31 @@ URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/"
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: whether to block its url, by rule or by the links between hosts."""
     return judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of a byte-level and of a sentence-piece tokenizer correspond.
+
+    ``tokenizers`` is the folder of both definitions, by default ``TOKENIZER_DIR``.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as b:
+        aligned = align_documents(table(spark, folder, "documents"), a.read(), b.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector."""
+    return top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its code of four bytes, the squared error of that, and the error summed over vectors of the same label."""
+    coded, codebooks = compress_vectors(table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = materialize(coded)
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return lookup_join(coded, totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
