@@ -79,7 +79,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         own = own.when(F.size("item") == n, _hashes(F.col("item"), n))
     index = _unpacked(items.select("key", own.alias("marks")), "marks", "item_place")
     hits = lookup_join(probes, index, "hash").select("row", "key", (F.col("place") - F.col("item_place")).cast("int").alias("shift")).distinct()
-    hits = lookup_join(hits, items, "key").groupBy("row").agg(F.collect_list(F.struct("shift", "item", "ids")).alias("hits"))
+    hits = lookup_join(hits, items, "key").groupBy("row").agg(F.collect_list(F.struct("shift", "item", "ids")).alias("_hits"))
 
     def extend(w: Column) -> Column:
         """Begin and length of each item window that the document holds, with the item's ids."""
@@ -88,11 +88,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             starts = F.filter(F.sequence(F.lit(1), F.size(hit["item"]) - size + 1), lambda i: (
                 (i + hit["shift"] >= 1) & (F.slice(w, F.greatest(i + hit["shift"], F.lit(1)), size) == F.slice(hit["item"], i, size))))
             return F.struct(F.transform(starts, lambda i: F.struct((i + hit["shift"]).alias("at"), size.alias("size"))).alias("windows"), hit["ids"].alias("ids"))
-        return F.filter(F.transform(F.col("hits"), along), lambda x: F.size(x["windows"]) > 0)
+        return F.filter(F.transform(F.col("_hits"), along), lambda x: F.size(x["windows"]) > 0)
 
     found = let(lower_words(F.col(text_col)), extend)
     rows = docs.drop("n_words", "n_hit", "item_ids").withColumn("_row", keyed)
-    joined = rows.join(hits.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_found", F.when(F.col("hits").isNotNull(), found))
+    joined = rows.join(hits.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_found", F.when(F.col("_hits").isNotNull(), found))
     # Windows in order of their begin; of those that begin together the longest counts.
     spans = F.array_sort(F.flatten(F.transform("_found", lambda x: x["windows"])))
     union = F.aggregate(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from stockroom.llm import words as W
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|textarea|title|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
@@ -45,7 +45,7 @@ class Field(NamedTuple):
 
 
 def _features(text: str, path: Sequence[tuple[str, tuple[str, ...]]], links: int) -> list[str]:
-    out = [f"in {tag}" for tag, _ in path[-8:]] + [f"name {name}" for _, names in path[-8:] for name in names]
+    out = list(dict.fromkeys([f"in {tag}" for tag, _ in path] + [f"name {name}" for _, names in path for name in names]))
     size = len(text)
     out.append(f"tag {path[-1][0] if path else ''}")
     out.append(f"size {min(size.bit_length(), 10)}")

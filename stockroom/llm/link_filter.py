@@ -3,7 +3,10 @@
 Pages that a rule fits are decided by it. For the rest, trust spreads from
 hosts with allowed pages along links, and distrust from blocked hosts against
 them (who links to a blocked host is suspect), both as personalised PageRank
-over the graph of hosts. A host is blocked if distrust prevails.
+over the graph of hosts. A host's distrust is the share of its own links that
+lead to blocked hosts, at once or over others with less weight, so it doesn't
+shrink when many hosts link to the same one. A host is blocked if distrust
+prevails.
 """
 
 from __future__ import annotations
@@ -33,25 +36,31 @@ def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return out
 
 
-def spread(seeds: DataFrame, edges: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``host, score``: personalised PageRank from ``seeds`` (``host, weight``) along ``edges`` (``u, v, share``).
 
     A seed without links keeps its weight as score. Each round is a join and a
-    grouped sum over edges that are folded per pair of hosts.
+    grouped sum over edges that are folded per pair of hosts; rounds go on until
+    four of them change no score by more than ``tolerance``.
     """
-    score = materialize(seeds.select("host", F.col("weight").alias("score")))
-    for done in range(1, rounds + 1):
-        moved = score.join(edges, score["host"] == edges["u"]).select(F.col("v").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        score = moved.unionByName(seeds.select("host", F.col("weight").alias("score"))).groupBy("host").agg(F.sum("score").alias("score"))
-        if done % 4 == 0:
-            score = materialize(score)
+    start = seeds.select("host", F.col("weight").alias("score"))
+    score, changed = materialize(start), True
+    while changed:
+        before = score
+        for _ in range(4):
+            moved = score.join(edges, score["host"] == edges["u"]).select(F.col("v").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+            score = moved.unionByName(start).groupBy("host").agg(F.sum("score").alias("score"))
+        score = materialize(score)
+        known = before.withColumnRenamed("score", "before")
+        step = F.abs(F.coalesce("score", F.lit(0.0)) - F.coalesce("before", F.lit(0.0)))
+        changed = (score.join(known, "host", "full").agg(F.max(step)).first()[0] or 0) > tolerance
     return score
 
 
-def _shares(links: DataFrame, u: str, v: str) -> DataFrame:
-    """For each link of ``u``, its part in all of them."""
-    total = links.groupBy(u).agg(F.sum("n").alias("all"))
-    return links.join(total, u).select(F.col(u).alias("u"), F.col(v).alias("v"), (F.col("n") / F.col("all")).alias("share"))
+def _shares(links: DataFrame) -> DataFrame:
+    """``source, target, share``: for each link of a host, its part in all of them."""
+    total = links.groupBy("source").agg(F.sum("n").alias("all"))
+    return links.join(total, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -79,8 +88,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str
     weight = F.lit(1.0).alias("weight")
     bad = everyone.where("blocked").select("host", weight)
     good = everyone.where("allowed = 1 and not blocked").select("host", weight)
-    trust = spread(good, _shares(links, "source", "target")).withColumnRenamed("score", "trust")
-    distrust = spread(bad, _shares(links, "target", "source")).withColumnRenamed("score", "distrust")
+    shares = materialize(_shares(links))
+    trust = spread(good, shares.select(F.col("source").alias("u"), F.col("target").alias("v"), "share")).withColumnRenamed("score", "trust")
+    distrust = spread(bad, shares.select(F.col("target").alias("u"), F.col("source").alias("v"), "share")).withColumnRenamed("score", "distrust")
     scores = trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= least_distrust) & (F.col("distrust") > F.col("trust"))
     return judged.drop("_html").join(scores, "host", "left").na.fill(0.0, ["trust", "distrust"]).select(

@@ -94,9 +94,9 @@ def _signatures(batches, n: int, bands: int, rows: int):
             nodes = _nodes(grams, first)[full].view(np.int64)
             flat = pa.array(marks.view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
-                [table.column("id").take(pa.array(full)), pa.array(nodes),
+                [table.column("id").take(pa.array(full)), table.column("tag").take(pa.array(full)), pa.array(nodes),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands, dtype=np.int32)), flat)],
-                names=["id", "node", "bands"])
+                names=["id", "tag", "node", "bands"])
 
 
 def _with_nodes(batches, n: int):
@@ -152,25 +152,11 @@ def _compare(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": node, "links": links.astype(np.int64), "least": np.sort(node)[label]})
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
-                    threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every document.
-
-    Two documents are linked if the Jaccard similarity of their sets of ``n``
-    consecutive words is at least ``threshold``; ``n_links`` counts the other
-    documents linked to this one, copies included. Linked documents share a
-    class, named by its smallest id. ``recall`` is the chance that banding
-    finds a pair of exactly the threshold's similarity; closer pairs are found
-    more surely, and no pair below the threshold is ever reported.
-
-    Words are separated by ASCII white space and compared as they are. A text
-    without words (or NULL) is alike to none. Ids are integers; rows that repeat
-    an id or lack one are documents of their own. Other columns are ignored.
-    """
-    spark = docs.sparkSession
+def _members(docs: DataFrame, id_col: str, text_col: str, n: int, threshold: float, recall: float) -> DataFrame:
+    """``id, tag, component, class_id, n_links`` of every row; ``tag`` is a hash of its text, and rows without words have no component."""
     bands, rows = choose_bands(threshold, recall)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = materialize(texts.mapInArrow(lambda b: _signatures(b, n, bands, rows), "id long, node long, bands array<long>"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("tag", F.xxhash64("text"))
+    signed = materialize(texts.mapInArrow(lambda b: _signatures(b, n, bands, rows), "id long, tag long, node long, bands array<long>"))
     sets = signed.groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
 
     marks = sets.select("node", F.explode("bands").alias("band"))
@@ -196,19 +182,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "node", "id", F.coalesce("component", "node").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     heads = named.groupBy("component").agg(F.min("id").alias("class_id"))
-    known = signed.select("id", "node").join(named.join(heads, "component").select("node", "class_id", "n_links"), "node")
-    bare = texts.where(~F.col("text").rlike(r"[^ \t-\r]")).select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return known.select("id", "class_id", "n_links").unionByName(bare).withColumnRenamed("id", id_col)
+    known = signed.select("id", "tag", "node").join(named.join(heads, "component").select("node", "component", "class_id", "n_links"), "node").drop("node")
+    bare = texts.where(~F.col("text").rlike(r"[^ \t-\r]")).select(
+        "id", "tag", F.lit(None).cast("long").alias("component"), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    return known.unionByName(bare)
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                    threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """``doc_id, class_id, n_links`` for every document.
+
+    Two documents are linked if the Jaccard similarity of their sets of ``n``
+    consecutive words is at least ``threshold``; ``n_links`` counts the other
+    documents linked to this one, copies included. Linked documents share a
+    class, named by its smallest id. ``recall`` is the chance that banding
+    finds a pair of exactly the threshold's similarity; closer pairs are found
+    more surely, and no pair below the threshold is ever reported.
+
+    Words are separated by ASCII white space and compared as they are. A text
+    without words (or NULL) is alike to none. Ids are integers; rows that repeat
+    an id or lack one are documents of their own. Other columns are ignored.
+    """
+    return _members(docs, id_col, text_col, n, threshold, recall).select(F.col("id").alias(id_col), "class_id", "n_links")
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, that of the smallest id.
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                     threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """``docs`` with one document of each class of :func:`near_duplicates`, that of the smallest id.
 
-    Rows without an id stay only if their class has no id, and rows that repeat
-    both id and text are one document. ``options`` are those of
-    :func:`near_duplicates`.
+    A row without an id stays only if its whole class has none. Of rows that
+    share an id one is chosen by its text, and equal rows are one document.
     """
-    found = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).eqNullSafe(F.col("class_id")))
-    heads = found.select(F.col(id_col).alias("_head")).distinct()
-    kept = docs.join(heads, F.col(id_col).cast("long").eqNullSafe(F.col("_head")), "left_semi")
-    return kept.withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")
+    found = _members(docs, id_col, text_col, n, threshold, recall)
+    row = F.struct(F.col("id").isNull().alias("last"), "id", "tag")
+    heads = found.where("component is not null").groupBy("component").agg(F.min(row).alias("head")).select("head.id", "head.tag").unionByName(
+        found.where("component is null").select("id", "tag")).distinct().select(F.col("id").alias("_head"), F.col("tag").alias("_tag"))
+    tagged = docs.withColumn("_text", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    kept = tagged.join(heads, F.col(id_col).cast("long").eqNullSafe(F.col("_head")) & (F.col("_text") == F.col("_tag")), "left_semi")
+    return kept.dropDuplicates([id_col, "_text"]).drop("_text")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from stockroom.llm import subwords, toxicity
 from stockroom.llm.bpe import decode_documents, encode_documents
 from stockroom.llm.decontaminate import find_contamination, is_contaminated
+from stockroom.llm.html_text import extract_main_text, train
 from stockroom.llm.labelled import held_out, training_texts
 from stockroom.llm.link_filter import judge_pages
 from stockroom.llm.near_duplicates import near_duplicates
 from stockroom.llm.nearest import top_inner_products
+from stockroom.llm.page_layouts import labelled_pages
 from stockroom.llm.quality_rules import apply_rules
 from stockroom.llm.repeats import remove_repeated_passages
 from stockroom.llm.secrets import find_secrets
@@ -96,6 +98,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.size("secrets").cast("long").alias("n_secrets"), "secrets")
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and that text's length."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train(labelled_pages())).withColumn("n_chars", F.length("text").cast("long"))
+
+
 # Which hosts and paths are known to be good or bad.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 

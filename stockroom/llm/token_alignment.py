@@ -34,8 +34,8 @@ from stockroom.operators.joins import lookup_join
 from stockroom.operators.keys import materialize
 
 # Bytes of text handled at once, and spans that a task remembers before it starts anew.
-_SLICE = 4 << 20
-_MOST_SPANS = 400_000
+_SLICE = 2 << 20
+_MOST_SPANS = 150_000
 # A pair of ids is one number: the first tokenizer's id above these bits, the second one's in them.
 _LOW = 20
 

@@ -62,3 +62,9 @@ def test_matches_direct_search(spark):
 def test_empty_tables(spark):
     assert run(spark, [], [("a", "b c")]) == []
     assert run(spark, [(1, "b c")], []) == [(1, 2, 0, [])]
+
+
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5, "x")], "doc_id long, text string, hits int, ids string")
+    found = find_contamination(docs, spark.createDataFrame([("i", "b c")], "item_id string, text string")).collect()
+    assert [(r.hits, r.ids, r.n_hit, r.item_ids) for r in found] == [(5, "x", 2, ["i"])]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from stockroom.llm import html_text as H
+from stockroom.llm.page_layouts import labelled_pages
 
 
 def page(article, title="t"):
@@ -45,3 +46,18 @@ def test_extracts_the_article(spark, field):
     assert found[0] == 'A title\n\nSome "text", with a link.' and found[1] == found[2] == ""
     assert max(map(len, found)) == 20000 * 11 - 1
     assert H.extract_main_text(docs.limit(0), field).collect() == []
+
+
+def test_svg_closed_in_its_tag_ends_there():
+    assert [b.text for b in H.blocks('<p>one <svg class="a>b"/> two</p><svg><text>no</text></svg><p>three</p>')] == ["one two", "three"]
+
+
+def test_held_out_layouts_and_deep_nesting():
+    field = H.train(labelled_pages(900))
+    unseen = labelled_pages(200, seed=9)
+    assert sum(H.main_text(field, page) == main for page, main in unseen) >= 160
+    deep = lambda part: "<div>" * 12 + part + "</div>" * 12
+    article = f"<article>{deep('<h1>A long title here</h1><p>The first paragraph, with some words in it.</p><p>And another one follows it.</p>')}</article>"
+    comments = f'<section class="comments">{deep("<p>I liked this page, it was good.</p>")}</section>'
+    page = f"<body>{deep('<nav><a href=/>Home</a></nav>')}{article}{comments}<footer>{deep('<p>All rights belong to us, of course.</p>')}</footer></body>"
+    assert H.main_text(field, page) == "A long title here\n\nThe first paragraph, with some words in it.\n\nAnd another one follows it."

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from stockroom.llm.link_filter import judge_pages
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -38,3 +42,27 @@ def test_links_decide_the_rest(spark):
 
 def test_empty_table(spark):
     assert run(spark, []) == {}
+
+
+def link(*hosts):
+    return "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
+
+
+def test_many_hosts_that_link_to_one_blocked_host(spark):
+    found = run(spark, [(i, f"http://farm{i}.com/", link("bad.net")) for i in range(20)] + [(99, "http://fine.com/", link("farm1.com", "a.com", "b.com"))])
+    assert {i for i, r in found.items() if r.verdict == "block"} == set(range(20))
+
+
+def test_scores_equal_a_plain_pagerank(spark):
+    rng = random.Random(4)
+    hosts = [f"h{i}.com" for i in range(12)] + ["bad.net", "worse.net", "good.org"]
+    out = {h: [rng.choice(hosts) for _ in range(rng.randrange(1, 6))] for h in hosts}
+    pages = [(i, f"http://{h}/{'fr/' if h == 'good.org' else ''}", link(*out[h])) for i, h in enumerate(hosts)]
+    share = {h: {t: to.count(t) / sum(x != h for x in to) for t in to if t != h} for h, to in out.items()}
+    trust = distrust = dict.fromkeys(hosts, 0.0)
+    for _ in range(200):
+        trust = {h: (h == "good.org") + 0.85 * sum(trust[u] * share[u].get(h, 0) for u in hosts) for h in hosts}
+        distrust = {h: h.endswith(".net") + 0.85 * sum(distrust[v] * s for v, s in share[h].items()) for h in hosts}
+    found = run(spark, pages)
+    for i, h in enumerate(hosts):
+        assert found[i].trust == pytest.approx(trust[h], abs=0.01) and found[i].distrust == pytest.approx(distrust[h], abs=0.01)

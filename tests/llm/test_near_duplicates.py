@@ -80,3 +80,12 @@ def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 400), (400, 450), (7, 7)]
     found = dict(components(spark.createDataFrame(edges, "u long, v long")).collect())
     assert found == {i: 0 for i in range(201)} | {400: 400, 450: 400, 500: 400}
+
+
+def test_one_of_each_class_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text + " x"), (7, text + " y"), (7, text), (7, text), (8, text + " z"), (9, "apart from all"), (None, "no id at all"), (None, "no id at all"), (3, None), (4, "")]
+    kept = N.keep_one_of_each(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component string"))
+    found = kept.collect()
+    assert sorted((r.doc_id or 0) for r in found) == [0, 3, 4, 7, 9] and kept.columns == ["doc_id", "text", "component"]
+    assert [r.text for r in found if r.doc_id is None] == ["no id at all"]
