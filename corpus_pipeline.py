@@ -8,8 +8,9 @@ as Parquet before the next one reads it, so a failed run loses one stage at most
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.bpe import encode_documents
@@ -20,9 +21,21 @@ from stockroom.llm.secrets import find_secrets, redacted
 from stockroom.operators.keys import checkpoint_dir
 
 
+def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], **changed: Column) -> DataFrame:
+    """``docs`` after a step that only needs ids and texts.
+
+    The other columns pass through under names that no operator uses, so one
+    called ``score`` or ``n_words`` comes out as it went in. ``changed`` gives
+    columns that follow from the step's result instead.
+    """
+    names = {c: c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    done = step(docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())))
+    return done.select(*(changed.get(c, F.col(name)).alias(c) for c, name in names.items()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a toxic passage, by the network that the folder's labelled documents train."""
-    return toxic_scores(spark, folder, docs).where(F.col("score") < TOXIC).select(docs.columns)
+    return _keeping_columns(docs, lambda d: toxic_scores(spark, folder, d).where(F.col("score") < TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,15 +45,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    return find_contamination(docs, table(spark, folder, "benchmark")).where(~is_contaminated()).select(docs.columns)
+    return _keeping_columns(docs, lambda d: find_contamination(d, table(spark, folder, "benchmark")).where(~is_contaminated()))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each credential; ``n_chars`` follows the text."""
-    found = find_secrets(docs).withColumn("text", redacted(F.col("text"), F.col("secrets")))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+    """All documents, with a mark in place of each credential; ``n_chars`` follows a changed text."""
+    def step(d: DataFrame) -> DataFrame:
+        return find_secrets(d).withColumn("text", redacted(F.col("text"), F.col("secrets")))
+
+    if "n_chars" not in docs.columns:
+        return _keeping_columns(docs, step)
+    size = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col(f"_own_{docs.columns.index('n_chars')}"))
+    return _keeping_columns(docs, step, n_chars=size.cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
