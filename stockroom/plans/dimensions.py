@@ -9,7 +9,7 @@ nothing, so a rerun changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.keys import asc_nulls_first, materialize, surrogate_key
@@ -19,16 +19,21 @@ from stockroom.schemas import STAR_CUSTOMER, STAR_PRODUCT, Dimension
 from stockroom.sources.sinks import replace_tables
 
 
-def _merge(prior: DataFrame, feed: DataFrame, dim: Dimension, extra: dict) -> DataFrame:
-    columns = prior.columns
+def new_members(prior: DataFrame, feed: DataFrame, dim: Dimension, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Rows for the feed's non-NULL keys that ``prior`` lacks, with its columns and the next surrogate keys.
+
+    ``extra`` gives values for columns that the feed doesn't fill.
+    """
     known = prior.select(dim.key).where(F.col(dim.key).isNotNull())
-    new = winners(feed, dim).where(F.col(dim.key).isNotNull()).join(known, dim.key, "left_anti")
-    for name, value in extra.items():
-        new = new.withColumn(name, value)
+    new = winners(feed, dim).where(F.col(dim.key).isNotNull()).join(known, dim.key, "left_anti").withColumns(extra or {})
     top = prior.agg(F.max(dim.surrogate)).first()[0] or 0
-    keyed = surrogate_key(new.select(*[c for c in columns if c != dim.surrogate]), dim.surrogate,
+    keyed = surrogate_key(new.select(*[c for c in prior.columns if c != dim.surrogate]), dim.surrogate,
                           asc_nulls_first([dim.key]), offset=int(top))
-    return prior.select(*columns).unionByName(keyed.select(*columns))
+    return keyed.select(*prior.columns)
+
+
+def _merge(prior: DataFrame, feed: DataFrame, dim: Dimension, extra: dict[str, Column]) -> DataFrame:
+    return prior.unionByName(new_members(prior, feed, dim, extra))
 
 
 def merge_customer_dimension(prior_customers: DataFrame, feed: DataFrame) -> DataFrame:

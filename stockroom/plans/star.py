@@ -133,9 +133,11 @@ def fact_rows(feed: DataFrame) -> DataFrame:
 
 
 def star_sales(feed: DataFrame, date: DataFrame, customer: DataFrame, seller: DataFrame,
-               product: DataFrame, store: DataFrame) -> DataFrame:
+               product: DataFrame, store: DataFrame, offset: int = 0) -> DataFrame:
     """The fact: feed rows with all keys present, pointing at the dimensions by surrogate key.
 
+    Rows are numbered from ``offset`` + 1.
+
     Each dimension lookup is a narrow (natural key, surrogate key) table;
     it is broadcast when its row count is within the limit and otherwise
     joined by shuffle, where adaptive execution splits hot fact keys.
@@ -151,7 +153,7 @@ def star_sales(feed: DataFrame, date: DataFrame, customer: DataFrame, seller: Da
     fact = lookup_joins(fact, [(lookup.where(F.col(key).isNotNull()), key) for lookup, key in lookups])
     measures = fact.select("date_sk", "customer_sk", "seller_sk", "product_sk", "store_sk", "quantity",
                            "total_price", "price")
-    keyed = surrogate_key(measures, "sale_sk", asc_nulls_first(measures.columns))
+    keyed = surrogate_key(measures, "sale_sk", asc_nulls_first(measures.columns), offset=offset)
     return keyed.withColumn("sale_id", F.lit(None).cast("long")).select(*STAR_SALES_COLUMNS)
 
 

@@ -22,9 +22,11 @@ from stockroom.plans import reports as R
 from stockroom.plans import snowflake as N
 from stockroom.plans import staging as G
 from stockroom.plans import star as S
+from stockroom.plans import star_growth as W
 from stockroom.plans.star import natural_star
 from stockroom.schemas import FEED_NAMES
 from stockroom.sources.sinks import current_version
+from stockroom.sources.table_sets import read_tables
 from stockroom.sources.tables import read_feed, read_records, read_table
 from stockroom.streaming import feed_ingest as SI
 from stockroom.streaming import store_daily as SD
@@ -291,6 +293,18 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return P.load_star(read_feed(spark, folder), target, fail_on_violation=False)
 
 
+def star_delivery_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored star's fact after adding the sales of files delivered since the last run.
+
+    The first run builds the star from the feed.
+    """
+    target, records = f"{output_root(spark, folder)}/growing_star", read_records(spark, folder)
+    if read_tables(spark, target, ()) is None:
+        W.start_star(read_feed(spark, folder), records, target)
+    W.add_deliveries(records, target)
+    return W.stored_sales(spark, target)
+
+
 def load_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and store the snowflake tables; one row of check counts per table."""
     target = f"{output_root(spark, folder)}/snowflake"
