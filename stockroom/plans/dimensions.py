@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.operators.joins import lookup_join
 from stockroom.operators.keys import asc_nulls_first, materialize, surrogate_key
 from stockroom.plans.feed_quality import customer_attribute_history
 from stockroom.plans.star import winners
@@ -88,6 +89,25 @@ def customer_history(prior_customers: DataFrame, feed: DataFrame) -> DataFrame:
     return dated.unionByName(others)
 
 
+def sales_with_history(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Every sale with the key, email and country of its customer's version on that day.
+
+    ``history`` is the result of :func:`customer_history`. The versions of a
+    customer travel as one sorted list, so a sale meets its customer once and
+    never becomes a row per version; adaptive execution splits busy customers.
+    Sales without a date or customer keep their row, with NULL attributes.
+    """
+    superseded = F.col("valid_from").isNull() & F.col("valid_to").isNull() & ~F.col("is_current")
+    version = F.struct("valid_from", "valid_to", "customer_sk", "email", "country")
+    versions = history.where(F.col("customer_id").isNotNull() & ~superseded).groupBy("customer_id").agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    sales = feed.select("sale_date", F.col("sale_customer_id").alias("customer_id"), F.col("sale_product_id").alias("product_id"), "store_name",
+                        F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_price"))
+    held = lambda v: (v["valid_from"].isNull() | (v["valid_from"] <= F.col("sale_date"))) & (v["valid_to"].isNull() | (v["valid_to"] > F.col("sale_date")))
+    found = lookup_join(sales, materialize(versions), "customer_id", "left").withColumn("_held", F.get(F.filter("_versions", held), 0))
+    known = F.col("sale_date").isNotNull()
+    return found.select(*sales.columns, *(F.when(known, F.col(f"_held.{c}")).alias(c) for c in ("customer_sk", "email", "country")))
+
+
 def replace_dimension(merged: DataFrame, path: str) -> int:
     """Store the merged dimension at ``path``, which may be where the prior table was read from.
 

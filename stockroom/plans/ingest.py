@@ -7,13 +7,16 @@ their reason instead of failing the load, unless a strict load is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import ratio
+from stockroom.operators.keys import asc_nulls_first, surrogate_key
 from stockroom.schemas import FEED_NAMES
 from stockroom.sources.csv_records import data_records, first_deliveries, parse_records
-from stockroom.sources.sinks import append_table
+from stockroom.sources.sinks import append_table, read_if_exists
 
 INGEST_COLUMNS = ("file_name", "record_no", *FEED_NAMES)
 QUARANTINE_COLUMNS = ("file_name", "record_no", "arrived_at", "record", "reason")
@@ -166,3 +169,37 @@ def append_to_feed_table(feed_path: str, records: DataFrame) -> DataFrame:
     spark = records.sparkSession
     append_table(csv_feed_ingest(records).select(*FEED_NAMES), feed_path)
     return spark.read.parquet(feed_path).select(*FEED_NAMES)
+
+
+def load_files_in_turn(records: DataFrame, target: str) -> DataFrame:
+    """Load delivered files that ``target`` lacks, in order of arrival; returns the whole typed feed.
+
+    All new files are parsed in one job, into a folder for each. Then one line in
+    the log makes each file part of the feed, one after another. So a load may be
+    stopped at any point: files with a line are loaded, the others are loaded by
+    the next run, and none twice.
+    """
+    spark, root, run = records.sparkSession, target.rstrip("/"), uuid.uuid4().hex
+    log = read_if_exists(spark, f"{root}/log")
+    new = first_deliveries(records)
+    if log is not None:
+        new = new.join(log.select("file_name"), "file_name", "left_anti")
+    last = 0 if log is None else log.agg(F.max("number")).first()[0]
+    files = surrogate_key(new.select("file_name", "arrived_at").distinct(), "number", asc_nulls_first(["arrived_at", "file_name"]), offset=last)
+    if not files.isEmpty():
+        parsed = parse_records(new.where(F.col("record_no") > 0)).join(files.select("file_name", "number"), "file_name").withColumnRenamed("_reason", "reason")
+        # Good and bad records have folders of their own, so that either kind is read alone.
+        text = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
+        stored = parsed.select(*INGEST_COLUMNS, "arrived_at", text, "reason", F.col("reason").isNull().alias("good"), "number")
+        stored.write.partitionBy("good", "number").parquet(f"{root}/records/run={run}")
+        for file in files.orderBy("number").toLocalIterator():
+            line = spark.range(1).select(*(F.lit(v).alias(c) for c, v in (("number", file.number), ("file_name", file.file_name), ("arrived_at", file.arrived_at), ("run", run))))
+            line.coalesce(1).write.mode("append").parquet(f"{root}/log")
+    return loaded_records(spark, root).select(*INGEST_COLUMNS)
+
+
+def loaded_records(spark: SparkSession, target: str, good: bool = True) -> DataFrame:
+    """The good or the bad records of all files in the log of :func:`load_files_in_turn`."""
+    log = spark.read.parquet(f"{target}/log").select("run", "number")
+    stored = spark.read.parquet(f"{target}/records").where(F.col("good") == good)
+    return stored.join(log, ["run", "number"], "left_semi").select(*(INGEST_COLUMNS if good else QUARANTINE_COLUMNS))

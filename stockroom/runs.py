@@ -18,6 +18,7 @@ from stockroom.plans import dimensions as D
 from stockroom.plans import feed_quality as Q
 from stockroom.plans import ingest as I
 from stockroom.plans import pipelines as P
+from stockroom.plans import recommendations as C
 from stockroom.plans import reports as R
 from stockroom.plans import snowflake as N
 from stockroom.plans import staging as G
@@ -334,6 +335,12 @@ def customer_history_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{current_version(spark, path)}/dimension")
 
 
+def sales_with_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the customer key, email and country that held on its day."""
+    feed = read_feed(spark, folder)
+    return D.sales_with_history(feed, D.customer_history(read_table(spark, folder, "prior_customers"), feed))
+
+
 def product_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The existing product dimension with the feed's new products added, stored in one step."""
     merged = D.merge_product_dimension(read_table(spark, folder, "prior_products"), read_feed(spark, folder))
@@ -373,12 +380,8 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load landed files one at a time, each file once, resuming from the checkpoint after a stop."""
-    root = _stream_root(spark, folder, "incremental_file_load")
-    sink = SI.DeliverySink(f"{root}/tables")
-    records = SI.read_landing(spark, _landed(spark, folder), files_per_batch=1)
-    SI.start_ingest(records, sink, f"{root}/checkpoint", available_now=True).awaitTermination()
-    return sink.feed(spark)
+    """Load delivered files into the typed feed in order of arrival, each file once; a stopped run goes on where it was."""
+    return I.load_files_in_turn(read_records(spark, folder), f"{output_root(spark, folder)}/incremental_feed")
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,6 +436,11 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return A.customer_segments(natural_star(read_feed(spark, folder)))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet, learned from all purchases."""
+    return C.recommend(C.purchases(read_feed(spark, folder)))
+
+
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's monthly revenue per product category from the monthly history."""
     return A.monthly_revenue_forecast(natural_star(read_feed(spark, folder)))

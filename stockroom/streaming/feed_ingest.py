@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.operators.joins import lookup_join
+from stockroom.operators.concurrent import run_all
 from stockroom.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS
 from stockroom.schemas import RECORDS_SCHEMA
 from stockroom.sources.csv_records import first_deliveries, parse_records
@@ -66,7 +66,7 @@ def _read_batches(spark: SparkSession, path: str, before: int) -> DataFrame | No
 
 
 class DeliverySink:
-    """``foreachBatch`` handler that loads each file's first delivery once."""
+    """``foreachBatch`` handler for parsed records that loads each file's first delivery once."""
 
     def __init__(self, target: str, aggregates: dict[str, BatchAggregate] | None = None):
         self.target = target.rstrip("/")
@@ -87,34 +87,31 @@ class DeliverySink:
         if ledger is None:
             firsts = in_batch.select("file_name", F.col("_batch_first").alias("_first"), F.lit(True).alias("_new"))
         else:
-            # Only the ledger rows of this batch's files are needed; the batch's
-            # file names are few, so the ledger is filtered without a shuffle.
-            names = in_batch.select("file_name")
-            known = lookup_join(ledger, names, "file_name", "left_semi").select(
-                "file_name", F.col("arrived_at").alias("_known"))
+            # Adaptive execution broadcasts the few names of a batch once it knows their size.
+            known = ledger.select("file_name", F.col("arrived_at").alias("_known"))
             firsts = in_batch.join(known, "file_name", "left").select(
                 "file_name",
                 F.coalesce("_known", "_batch_first").alias("_first"),
                 F.col("_known").isNull().alias("_new"),
             )
-        kept = lookup_join(batch, firsts.select("file_name", F.col("_first").alias("arrived_at")),
-                           ["file_name", "arrived_at"], "left_semi")
+        kept = batch.join(firsts.select("file_name", F.col("_first").alias("arrived_at")), ["file_name", "arrived_at"], "left_semi")
         new_files = firsts.where("_new").select("file_name", F.col("_first").alias("arrived_at"))
         return kept, new_files
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Kept once, so that the landed files are read and parsed a single time.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         kept, new_files = self.kept_records(batch, batch_id)
-        parsed = parse_records(kept.where(F.col("record_no") > 0)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = kept.where(F.col("record_no") > 0)
         try:
             good = parsed.where(F.col("_reason").isNull()).select(*INGEST_COLUMNS)
+            bad = parsed.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").select(*QUARANTINE_COLUMNS)
             self._write(good, "feed", batch_id)
-            bad = parsed.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-            self._write(bad.select(*QUARANTINE_COLUMNS), "quarantine", batch_id)
-            for name, aggregate in self.aggregates.items():
-                self._write(aggregate(good), name, batch_id)
+            rest = {"quarantine": bad} | {name: aggregate(good) for name, aggregate in self.aggregates.items()}
+            run_all([lambda n=n, df=df: self._write(df, n, batch_id) for n, df in rest.items()])
             self._write(new_files, "ledger", batch_id)
         finally:
-            parsed.unpersist()
+            batch.unpersist()
 
     def feed(self, spark: SparkSession) -> DataFrame:
         """Every row loaded so far, with file_name, record_no and the 50 typed feed columns."""
@@ -132,7 +129,8 @@ class DeliverySink:
 def start_ingest(records: DataFrame, sink: DeliverySink, checkpoint: str,
                  available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Start the ingest stream; ``available_now`` loads what has landed and then stops."""
-    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    # Parsing is part of the stream's plan, which is built once and not for every batch.
+    writer = parse_records(records).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

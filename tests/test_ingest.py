@@ -7,14 +7,17 @@ import datetime as dt
 import io
 import os
 import re
+import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom import runs
 from stockroom.plans import ingest
 from stockroom.schemas import FEED_COLUMNS, RECORDS_SCHEMA
+from stockroom.sources.tables import read_records
 
 from .compare import assert_same_rows
 
@@ -253,3 +256,30 @@ def test_open_and_bare_quotes(spark):
     assert {r.record_no: r.reason for r in ingest.csv_feed_quarantine(records).collect()} == dict.fromkeys(broken, "field_count")
     good = {r.record_no: r for r in ingest.csv_feed_ingest(records).collect()}
     assert set(good) == set(fine) and good[5].store_name == '5" wide' and good[5].store_city == '6" long'
+
+
+def test_files_load_in_order_of_arrival_and_resume(spark, medium, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    records = read_records(spark, medium)
+    target = tempfile.mkdtemp(prefix="in-turn-", dir=scratch)
+    write, lines = DataFrameWriter.parquet, []
+
+    def stopping(self, path, *args, **kwargs):
+        lines.append(path)
+        if sum(p.endswith("/log") for p in lines) == 3:
+            raise RuntimeError("stopped for the test")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(RuntimeError):
+        ingest.load_files_in_turn(records, target)
+    monkeypatch.undo()
+    deliveries = [r.file_name for r in records.groupBy("file_name").agg(F.min("arrived_at").alias("at")).orderBy("at", "file_name").collect()]
+    log = lambda: [r.file_name for r in spark.read.parquet(f"{target}/log").orderBy("number").collect()]
+    assert len(deliveries) > 2 and log() == deliveries[:2]
+    assert {r.file_name for r in ingest.loaded_records(spark, target).select("file_name").distinct().collect()} == set(deliveries[:2])
+    for _ in range(2):
+        assert_same_rows(ingest.load_files_in_turn(records, target).collect(), ingest.csv_feed_ingest(records).collect())
+    assert log() == deliveries
+    assert_same_rows(ingest.loaded_records(spark, target, good=False).collect(), ingest.csv_feed_quarantine(records).collect())
