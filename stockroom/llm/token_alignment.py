@@ -34,8 +34,9 @@ from stockroom.operators.joins import lookup_join
 from stockroom.operators.keys import materialize
 
 # Bytes of text handled at once, and spans that a task remembers before it starts anew.
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 _MOST_SPANS = 150_000
+_ENCODED = 2000
 # A pair of ids is one number: the first tokenizer's id above these bits, the second one's in them.
 _LOW = 20
 
@@ -132,9 +133,15 @@ class Aligner:
 
     def _encode(self, spans: list[str]) -> tuple[Side, Side]:
         """Tokens of texts that begin with a space, which the second tokenizer adds by itself."""
-        a = _flat([e.ids for e in self.a.encode_batch_fast(spans, add_special_tokens=False)])
-        b = self.b.encode([s[1:] for s in spans], num_threads=1)
-        return a, _flat([ids if ids or len(s) != 1 else [self.space] for s, ids in zip(spans, b)])
+        def first(part: list[str]) -> list[list[int]]:
+            return [e.ids for e in self.a.encode_batch_fast(part, add_special_tokens=False)]
+
+        def second(part: list[str]) -> list[list[int]]:
+            return [ids if ids or len(s) != 1 else [self.space] for s, ids in zip(part, self.b.encode([s[1:] for s in part], num_threads=1))]
+
+        # The tokenizers' own results take many times the memory of the ids, so few are held at once.
+        parts = [spans[i:i + _ENCODED] for i in range(0, len(spans), _ENCODED)] or [[]]
+        return tuple(Side(*map(np.concatenate, zip(*(_flat(encode(part)) for part in parts)))) for encode in (first, second))
 
     def _spelled(self, side: Side, table: tuple[pa.Array, np.ndarray], data: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Which spans the tokens' bytes spell exactly."""
