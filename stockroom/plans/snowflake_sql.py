@@ -6,7 +6,6 @@ way, so it checks the DataFrame code's per-key counting independently.
 
 from __future__ import annotations
 
-from stockroom.plans.star_sql import STAR_CTES
 
 
 def _dim(name: str, key: str, attrs: list[tuple[str, str]]) -> str:
@@ -37,7 +36,7 @@ _PRODUCT = [("product_name", "name"), ("product_category", "category"), ("produc
 _product_cols = ", ".join(f"f.{s} AS {t}" for s, t in _PRODUCT)
 _product_order = ", ".join(f"{t} ASC NULLS FIRST" for _, t in _PRODUCT) + ", supplier_id ASC NULLS FIRST"
 
-# Snowflake tables; ``feed`` numbers the feed rows so the fact can be traced back.
+# The snowflake dimensions.
 SNOWFLAKE_CTES = "WITH " + ",\n".join([
     _dim("sf_supplier", "supplier_id", _SUPPLIER),
     _dim("sf_customer", "customer_id", _CUSTOMER),
@@ -46,17 +45,6 @@ SNOWFLAKE_CTES = "WITH " + ",\n".join([
     f"sf_product AS (SELECT row_number() OVER (ORDER BY {_product_order}) AS product_id, * FROM ("
     f"SELECT DISTINCT {_product_cols}, s.supplier_id FROM sale_feed f JOIN sf_supplier s "
     "ON f.supplier_name = s.name AND f.supplier_email = s.email))",
-    "feed AS (SELECT row_number() OVER () AS rid, * FROM sale_feed)",
-    "sf_fact AS (SELECT f.rid, f.sale_date, c.customer_id, se.seller_id, p.product_id, st.store_id, "
-    "f.sale_quantity AS quantity, f.sale_total_price AS total_price FROM feed f "
-    "JOIN sf_customer c ON f.customer_first_name = c.first_name AND f.customer_last_name = c.last_name "
-    "AND f.customer_email = c.email "
-    "JOIN sf_seller se ON f.seller_first_name = se.first_name AND f.seller_last_name = se.last_name "
-    "AND f.seller_email = se.email "
-    "JOIN sf_product p ON f.product_name = p.name AND f.product_brand = p.brand AND f.product_category = p.category "
-    "AND f.product_material = p.material AND f.product_weight = p.weight AND f.product_color = p.color "
-    "AND f.product_size = p.size "
-    "JOIN sf_store st ON f.store_name = st.name AND f.store_email = st.email)",
 ]) + "\n"
 
 SNOWFLAKE_SUPPLIER_SQL = SNOWFLAKE_CTES + "SELECT * FROM sf_supplier"
@@ -64,28 +52,6 @@ SNOWFLAKE_CUSTOMER_SQL = SNOWFLAKE_CTES + "SELECT * FROM sf_customer"
 SNOWFLAKE_SELLER_SQL = SNOWFLAKE_CTES + "SELECT * FROM sf_seller"
 SNOWFLAKE_STORE_SQL = SNOWFLAKE_CTES + "SELECT * FROM sf_store"
 SNOWFLAKE_PRODUCT_SQL = SNOWFLAKE_CTES + "SELECT * FROM sf_product"
-# sale_id numbers tied rows in any order, so the check leaves it out.
-SNOWFLAKE_SALES_SQL = SNOWFLAKE_CTES + (
-    "SELECT sale_date, customer_id, seller_id, product_id, store_id, quantity, total_price FROM sf_fact")
-
-SNOWFLAKE_FANOUT_AUDIT_SQL = SNOWFLAKE_CTES + (
-    "SELECT (SELECT count(*) FROM sale_feed) AS feed_rows, (SELECT count(*) FROM sf_fact) AS fact_rows, "
-    "(SELECT count(*) FROM feed WHERE rid NOT IN (SELECT rid FROM sf_fact)) AS lost_rows, "
-    "(SELECT count(*) FROM (SELECT rid FROM sf_fact GROUP BY rid HAVING count(*) > 1)) AS multiplied_rows, "
-    "(SELECT count(*) FROM sf_fact) - (SELECT count(DISTINCT rid) FROM sf_fact) AS added_rows, "
-    "(SELECT CAST(sum(sale_total_price) AS DECIMAL(20,2)) FROM sale_feed) AS feed_revenue, "
-    "(SELECT CAST(sum(total_price) AS DECIMAL(20,2)) FROM sf_fact) AS fact_revenue")
-
-STAR_SNOWFLAKE_RECONCILE_SQL = SNOWFLAKE_CTES.rstrip() + ",\n" + (
-    STAR_CTES[len("WITH "):].rstrip() + ",\n"
-    "star_y AS (SELECT year, count(*) AS star_rows, sum(total_price) AS star_revenue FROM fact GROUP BY year),\n"
-    "snow_y AS (SELECT CAST(year(sale_date) AS INTEGER) AS year, count(*) AS snowflake_rows, "
-    "sum(total_price) AS snowflake_revenue FROM sf_fact GROUP BY 1)\n"
-    "SELECT coalesce(a.year, b.year) AS year, coalesce(a.star_rows, 0) AS star_rows, "
-    "coalesce(b.snowflake_rows, 0) AS snowflake_rows, CAST(a.star_revenue AS DECIMAL(20,2)) AS star_revenue, "
-    "CAST(b.snowflake_revenue AS DECIMAL(20,2)) AS snowflake_revenue, "
-    "CAST(CAST(b.snowflake_revenue AS DECIMAL(20,2)) - CAST(a.star_revenue AS DECIMAL(20,2)) AS DECIMAL(21,2)) "
-    "AS difference FROM star_y a FULL OUTER JOIN snow_y b ON a.year IS NOT DISTINCT FROM b.year")
 
 SNOWFLAKE_SQL = {
     "snowflake_supplier": SNOWFLAKE_SUPPLIER_SQL,
@@ -93,7 +59,4 @@ SNOWFLAKE_SQL = {
     "snowflake_seller": SNOWFLAKE_SELLER_SQL,
     "snowflake_store": SNOWFLAKE_STORE_SQL,
     "snowflake_product": SNOWFLAKE_PRODUCT_SQL,
-    "snowflake_sales": SNOWFLAKE_SALES_SQL,
-    "snowflake_fanout_audit": SNOWFLAKE_FANOUT_AUDIT_SQL,
-    "star_snowflake_reconcile": STAR_SNOWFLAKE_RECONCILE_SQL,
 }
