@@ -35,7 +35,7 @@ from stockroom.operators.keys import materialize
 
 # Bytes of text handled at once, and spans that a task remembers before it starts anew.
 _SLICE = 1 << 20
-_MOST_SPANS = 150_000
+_MOST_SPANS = 350_000
 _ENCODED = 2000
 # A pair of ids is one number: the first tokenizer's id above these bits, the second one's in them.
 _LOW = 20
