@@ -18,7 +18,9 @@ from stockroom.plans import dimensions as D
 from stockroom.plans import feed_quality as Q
 from stockroom.plans import ingest as I
 from stockroom.plans import pipelines as P
+from stockroom.plans import purchase_sequences as O
 from stockroom.plans import recommendations as C
+from stockroom.plans import record_linkage as K
 from stockroom.plans import reports as R
 from stockroom.plans import snowflake as N
 from stockroom.plans import staging as G
@@ -441,6 +443,16 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return C.recommend(C.purchases(read_feed(spark, folder)))
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of product categories that at least a tenth of the customers follow over time."""
+    return O.frequent_sequences(O.category_purchases(read_feed(spark, folder)))
+
+
+def customer_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loyalty card with the customer it most probably belongs to."""
+    return K.link_cards(read_table(spark, folder, "loyalty_signups"), read_feed(spark, folder))
+
+
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's monthly revenue per product category from the monthly history."""
     return A.monthly_revenue_forecast(natural_star(read_feed(spark, folder)))
