@@ -2,17 +2,21 @@
 
 A rolling hash over the last bytes of a text decides where chunks end, so a
 passage shared by many documents falls into the same chunks wherever it stands.
-A task encodes each distinct chunk once. A chunk may end inside a word, where
-its tokens would be wrong: each join is repaired by re-encoding from the white
-space before it to the white space behind it, where tokens agree in any case,
-because the tokenizer never merges across white space.
+A worker encodes each chunk once and remembers its tokens for all later texts.
+
+A chunk may end inside a word, where the tokens of both sides would be wrong.
+Such a join is repaired by encoding anew from the white space before it to the
+white space behind it. There both sides agree with the whole text, because the
+tokenizer never merges across white space. Inside new chunks, each distinct
+word is encoded once for the same reason.
 
-Inside new chunks each distinct word is encoded once, for the same reason.
 Results equal the tokenizer's own on the whole text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -23,7 +27,9 @@ from stockroom.llm import words as W
 
 _REACH = 8  # bytes that the rolling hash covers
 _CHUNK_BITS = 8  # a chunk ends after about two to this power bytes
-_MOST_WORDS = 1_000_000  # words that a task remembers before it starts anew
+# Chunks or words and their tokens that a worker remembers before it starts anew.
+_MOST_CHUNK_TOKENS = 4_000_000
+_MOST_WORD_TOKENS = 3_000_000
 
 
 class Runs:
@@ -43,55 +49,69 @@ class Runs:
         return Runs(self.values, self.first[first])
 
 
-class Encoder:
-    """A tokenizer and the token ids of the words it has seen."""
+class Memory:
+    """Token ids by 64-bit key, forgotten all at once when they pass ``most`` keys and tokens."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, most: int):
+        self.most = most
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.runs = Runs(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self.keys = np.zeros(0, np.uint64)
         self.order = np.zeros(0, np.int64)
+        self.runs = Runs(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
-    def words(self, words: W.Words, hashes: np.ndarray) -> Runs:
-        """Token ids of every word; only words never seen before are encoded."""
-        distinct, sample, number = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) > _MOST_WORDS:
+    def get(self, keys: np.ndarray, encode: Callable[[np.ndarray], Runs]) -> Runs:
+        """The tokens of every key; ``encode`` is asked once for each new one, by a place where it stands in ``keys``."""
+        distinct, sample, number = np.unique(keys, return_index=True, return_inverse=True)
+        if len(self.keys) + len(self.runs.values) > self.most:
             self._forget()
-        at = np.minimum(np.searchsorted(self.hashes, distinct), max(len(self.hashes) - 1, 0))
-        new = self.hashes[at] != distinct if len(self.hashes) else np.ones(len(distinct), dtype=bool)
+        at = np.searchsorted(self.keys, distinct)
+        new = at == np.searchsorted(self.keys, distinct, side="right")
         if new.any():
-            data = words.data.tobytes()
-            texts = [data[a:b].decode() for a, b in zip(words.start[sample[new]], words.end[sample[new]])]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            more = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + len(self.runs.values)
-            flat = np.fromiter((x for run in ids for x in run), np.uint32)
-            known = np.concatenate([self.hashes, distinct[new]])
+            runs, held = encode(sample[new]), len(self.runs.first) - 1
+            known = np.concatenate([self.keys, distinct[new]])
             order = np.argsort(known, kind="stable")
-            self.order = np.concatenate([self.order, np.arange(len(ids)) + len(self.runs.first) - 1])[order]
-            self.hashes = known[order]
-            self.runs = Runs(np.concatenate([self.runs.values, flat]), np.concatenate([self.runs.first, more]))
-            at = np.searchsorted(self.hashes, distinct)
+            self.order = np.concatenate([self.order, np.arange(held, held + new.sum())])[order]
+            self.keys = known[order]
+            self.runs = Runs(np.concatenate([self.runs.values, runs.values]), np.concatenate([self.runs.first, runs.first[1:] + self.runs.first[-1]]))
+            at = np.searchsorted(self.keys, distinct)
         return self.runs.take(self.order[at][number])
 
+
+class Encoder:
+    """A tokenizer with the token ids of the chunks and words it has seen."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known_chunks, self.known_words = Memory(_MOST_CHUNK_TOKENS), Memory(_MOST_WORD_TOKENS)
+
+    def _encode_words(self, words: W.Words, which: np.ndarray) -> Runs:
+        data = words.data.tobytes()
+        texts = [data[a:b].decode() for a, b in zip(words.start[which], words.end[which])]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return Runs(np.fromiter((x for run in ids for x in run), np.uint32), np.cumsum([0, *map(len, ids)]))
+
     def encode(self, texts) -> Runs:
         """Token ids of every text."""
         words = W.split_words(texts)
         hashes = W.word_hashes(words)
-        pieces = chunk_starts(words)
-        # A chunk is known by its words.
-        length = np.diff(pieces, append=len(hashes))
-        place = np.arange(len(hashes)) - np.repeat(pieces, length)
-        keys = np.add.reduceat(W.mix(hashes + place.astype(np.uint64)), pieces) + length.astype(np.uint64) if len(pieces) else hashes
-        _, sample, number = np.unique(keys, return_index=True, return_inverse=True)
-        inner = np.arange(length[sample].sum()) + np.repeat(pieces[sample] - (np.cumsum(length[sample]) - length[sample]), length[sample])
-        some = words._replace(start=words.start[inner], end=words.end[inner])
-        chunks = self.words(some, hashes[inner]).join(np.concatenate([[0], np.cumsum(length[sample])]))
-        return chunks.take(number).join(np.searchsorted(pieces, words.first))
+        chunks = chunk_starts(words)
+        if not len(chunks):
+            return Runs(np.zeros(0, np.uint32), np.zeros(len(words.first), np.int64))
+        # A chunk is known by its words and their places.
+        length = np.diff(chunks, append=len(hashes))
+        place = np.arange(len(hashes)) - np.repeat(chunks, length)
+        keys = W.mix(np.add.reduceat(W.mix(hashes + place.astype(np.uint64)), chunks) + length.astype(np.uint64))
+
+        def encode_chunks(which: np.ndarray) -> Runs:
+            first = np.concatenate([[0], np.cumsum(length[which])])
+            inner = np.arange(first[-1]) + np.repeat(chunks[which] - first[:-1], length[which])
+            return self.known_words.get(hashes[inner], lambda new: self._encode_words(words, inner[new])).join(first)
+
+        return self.known_chunks.get(keys, encode_chunks).join(np.searchsorted(chunks, words.first))
 
 
 def chunk_starts(words: W.Words) -> np.ndarray:

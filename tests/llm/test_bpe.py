@@ -44,7 +44,8 @@ def test_chunks_and_forgetting(definition, monkeypatch):
 
     from stockroom.llm import bpe
 
-    monkeypatch.setattr(bpe, "_MOST_WORDS", 20)
+    monkeypatch.setattr(bpe, "_MOST_WORD_TOKENS", 40)
+    monkeypatch.setattr(bpe, "_MOST_CHUNK_TOKENS", 300)
     monkeypatch.setattr(bpe, "_CHUNK_BITS", 3)
     encoder, given = Encoder(definition), [t or "" for t in texts()]
     for at in range(0, len(given), 7):
@@ -53,6 +54,21 @@ def test_chunks_and_forgetting(definition, monkeypatch):
             assert ids.values[ids.first[k]:ids.first[k + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_repeated_passage_is_encoded_once(definition):
+    """A passage of an earlier batch, moved and torn at its edges, adds only the chunks at its ends."""
+    import pyarrow as pa
+
+    rng = random.Random(5)
+    passage = " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) for _ in range(4000))
+    encoder = Encoder(definition)
+    encoder.encode(pa.array([passage]))
+    before = len(encoder.known_chunks.keys)
+    text = f"other words x{passage}y and more"
+    ids = encoder.encode(pa.array([text]))
+    assert before > 50 and len(encoder.known_chunks.keys) - before <= 4
+    assert ids.values.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, definition):
     docs = spark.createDataFrame([], "doc_id long, text string, ids int")
     assert decode_documents(encode_documents(docs, definition), definition).collect() == []
