@@ -30,6 +30,7 @@ _CHUNK_BITS = 8  # a chunk ends after about two to this power bytes
 # Chunks or words and their tokens that a worker remembers before it starts anew.
 _MOST_CHUNK_TOKENS = 4_000_000
 _MOST_WORD_TOKENS = 3_000_000
+_WORDS_AT_ONCE = 5000  # the tokenizer's own results take some hundred bytes a word
 
 
 class Runs:
@@ -89,10 +90,14 @@ class Encoder:
         self.known_chunks, self.known_words = Memory(_MOST_CHUNK_TOKENS), Memory(_MOST_WORD_TOKENS)
 
     def _encode_words(self, words: W.Words, which: np.ndarray) -> Runs:
-        data = words.data.tobytes()
-        texts = [data[a:b].decode() for a, b in zip(words.start[which], words.end[which])]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Runs(np.fromiter((x for run in ids for x in run), np.uint32), np.cumsum([0, *map(len, ids)]))
+        length, ids = [0], [np.zeros(0, np.uint32)]
+        for at in range(0, len(which), _WORDS_AT_ONCE):
+            some = which[at:at + _WORDS_AT_ONCE]
+            texts = [words.data[a:b].tobytes().decode() for a, b in zip(words.start[some], words.end[some])]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            length += map(len, found)
+            ids.append(np.fromiter((x for run in found for x in run), np.uint32))
+        return Runs(np.concatenate(ids), np.cumsum(length))
 
     def encode(self, texts) -> Runs:
         """Token ids of every text."""
