@@ -2,8 +2,9 @@
 
 The folder holds one Parquet table per name (``sale_feed.parquet``,
 ``feed_records.parquet``, ``prior_customers.parquet``,
-``prior_products.parquet``). Every function returns a DataFrame; jobs that
-also store tables write them under :func:`output_root`.
+``prior_products.parquet``, ``loyalty_signups.parquet``). Every function
+returns a DataFrame; jobs that also store tables write them under
+:func:`output_root`.
 """
 
 from __future__ import annotations
