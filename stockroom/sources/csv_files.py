@@ -64,15 +64,28 @@ def read_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return typed.select("file_name", "record", *FEED_NAMES, reason.alias("_reason"))
 
 
+def unclosed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """``file_name, record, reason`` of files with an odd number of quotes, whose last quoted field never ends.
+
+    Spark closes such a field at the end of the file and reports nothing if it
+    is the last of its record.
+    """
+    quotes = F.length(F.regexp_replace("value", '[^"]+', ""))
+    files = spark.read.text(paths).groupBy(F.input_file_name().alias("file_name")).agg(F.sum(quotes).alias("quotes"))
+    return files.where(F.col("quotes") % 2 == 1).select("file_name", F.lit(None).cast("string").alias("record"), F.lit("unclosed_quote").alias("reason"))
+
+
 def load_feed_csv(spark: SparkSession, paths: list[str] | str, strict: bool = True) -> DataFrame:
     """The typed 50-column feed from CSV files.
 
     With ``strict`` (as a database bulk load) any bad record fails the load
-    and the error lists the bad records; otherwise bad records are left out.
+    and the error lists the bad records, and files that end inside a quoted
+    field; otherwise bad records are left out.
     """
     parsed = read_csv_files(spark, paths)
     if strict:
         bad = parsed.where(F.col("_reason").isNotNull()).select("file_name", "record", F.col("_reason").alias("reason"))
+        bad = bad.unionByName(unclosed_files(spark, paths))
         count = bad.count()
         if count:
             raise BadFileRecordsError(count, bad)

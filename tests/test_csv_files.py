@@ -38,3 +38,15 @@ def test_edge_cases_and_strict_mode(spark, scratch):
     with pytest.raises(csv_files.BadFileRecordsError):
         csv_files.load_feed_csv(spark, folder)
     assert len(csv_files.load_feed_csv(spark, folder, strict=False).collect()) == 2
+
+
+@pytest.mark.parametrize("end", ["", "\n"])
+def test_a_file_that_ends_inside_a_quoted_field(spark, scratch, end):
+    """The last field of the last record is deliberately left open."""
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    start, last = _record().rsplit(",", 1)
+    with open(os.path.join(folder, "open.csv"), "w", newline="") as out:
+        out.write("\n".join([HEADER, _record(), f'{start},"{last}']) + end)
+    with pytest.raises(csv_files.BadFileRecordsError) as error:
+        csv_files.load_feed_csv(spark, folder)
+    assert "unclosed_quote" in {r.reason for r in error.value.bad.collect()}
