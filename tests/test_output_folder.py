@@ -8,6 +8,7 @@ from stockroom import runs
 
 JOBS = [
     "append_ingested_feed",
+    "csv_feed_ingest",
 ]
 
 
