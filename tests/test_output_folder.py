@@ -9,6 +9,7 @@ from stockroom import runs
 JOBS = [
     "append_ingested_feed",
     "csv_feed_ingest",
+    "customer_dimension_upsert",
 ]
 
 
