@@ -10,6 +10,7 @@ JOBS = [
     "append_ingested_feed",
     "csv_feed_ingest",
     "customer_dimension_upsert",
+    "customer_history_dimension",
 ]
 
 
