@@ -11,6 +11,7 @@ JOBS = [
     "csv_feed_ingest",
     "customer_dimension_upsert",
     "customer_history_dimension",
+    "feed_stream_ingest",
 ]
 
 
