@@ -12,6 +12,7 @@ JOBS = [
     "customer_dimension_upsert",
     "customer_history_dimension",
     "feed_stream_ingest",
+    "incremental_file_load",
 ]
 
 
