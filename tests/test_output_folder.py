@@ -13,6 +13,7 @@ JOBS = [
     "customer_history_dimension",
     "feed_stream_ingest",
     "incremental_file_load",
+    "load_snowflake",
 ]
 
 
