@@ -14,6 +14,7 @@ JOBS = [
     "feed_stream_ingest",
     "incremental_file_load",
     "load_snowflake",
+    "load_star",
 ]
 
 
