@@ -15,6 +15,7 @@ JOBS = [
     "incremental_file_load",
     "load_snowflake",
     "load_star",
+    "publish_reports",
 ]
 
 
