@@ -16,6 +16,7 @@ JOBS = [
     "load_snowflake",
     "load_star",
     "publish_reports",
+    "product_dimension_upsert",
 ]
 
 
