@@ -17,6 +17,7 @@ JOBS = [
     "load_star",
     "publish_reports",
     "product_dimension_upsert",
+    "stage_feed_parquet",
 ]
 
 
