@@ -18,6 +18,7 @@ JOBS = [
     "publish_reports",
     "product_dimension_upsert",
     "stage_feed_parquet",
+    "star_delivery_load",
 ]
 
 
