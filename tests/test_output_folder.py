@@ -19,6 +19,7 @@ JOBS = [
     "product_dimension_upsert",
     "stage_feed_parquet",
     "star_delivery_load",
+    "streaming_monthly_revenue",
 ]
 
 
