@@ -20,6 +20,7 @@ JOBS = [
     "stage_feed_parquet",
     "star_delivery_load",
     "streaming_monthly_revenue",
+    "streaming_store_daily_revenue_watermarked",
 ]
 
 
