@@ -283,3 +283,30 @@ def test_files_load_in_order_of_arrival_and_resume(spark, medium, scratch, monke
         assert_same_rows(ingest.load_files_in_turn(records, target).collect(), ingest.csv_feed_ingest(records).collect())
     assert log() == deliveries
     assert_same_rows(ingest.loaded_records(spark, target, good=False).collect(), ingest.csv_feed_quarantine(records).collect())
+
+
+def test_load_goes_on_after_a_stop_within_a_log_line(spark, medium, scratch):
+    records = read_records(spark, medium)
+    expected = ingest.csv_feed_ingest(records).collect()
+    target = tempfile.mkdtemp(prefix="in-turn-", dir=scratch)
+    # Made up for the test: the first line's write had only just begun.
+    os.makedirs(f"{target}/log/_temporary/0")
+    assert_same_rows(ingest.load_files_in_turn(records, target).collect(), expected)
+    # Made up for the test: the last line was written, but its write had not ended.
+    last = spark.read.parquet(f"{target}/log").orderBy(F.desc("number")).select(F.col("_metadata.file_name")).first()[0]
+    task = f"{target}/log/_temporary/0/task_202401010000001_0001_m_000000"
+    os.makedirs(task)
+    for name in (last, f".{last}.crc"):
+        os.rename(f"{target}/log/{name}", f"{task}/{name}")
+    for _ in range(2):
+        assert_same_rows(ingest.load_files_in_turn(records, target).collect(), expected)
+    assert_same_rows(ingest.loaded_records(spark, target, good=False).collect(), ingest.csv_feed_quarantine(records).collect())
+
+
+def test_load_in_turn_without_data_records(spark, small, scratch):
+    records = read_records(spark, small)
+    target = tempfile.mkdtemp(prefix="in-turn-", dir=scratch)
+    for part in (records.limit(0), records.where("record_no = 0")):
+        loaded = ingest.load_files_in_turn(part, target)
+        assert loaded.count() == 0 and loaded.dtypes == ingest.csv_feed_ingest(records).dtypes
+        assert ingest.loaded_records(spark, target, good=False).count() == 0
